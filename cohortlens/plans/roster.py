@@ -55,10 +55,13 @@ def student_roster_dedup(t: SchoolTables, out_dir: str | None = None) -> DataFra
 STUDENT_ROSTER_DEDUP_SQL = """
 WITH v AS (SELECT DISTINCT * FROM students),
 k AS (
-    SELECT student_id, max(struct_pack(first_name := first_name, last_name := last_name,
-                                       grade_level := grade_level, school_id := school_id,
-                                       enrollment_status := enrollment_status, ell_status := ell_status,
-                                       special_ed_flag := special_ed_flag)) AS kept
+    SELECT student_id,
+           list(struct_pack(first_name := first_name, last_name := last_name, grade_level := grade_level,
+                            school_id := school_id, enrollment_status := enrollment_status,
+                            ell_status := ell_status, special_ed_flag := special_ed_flag)
+                ORDER BY first_name DESC NULLS LAST, last_name DESC NULLS LAST, grade_level DESC NULLS LAST,
+                         school_id DESC NULLS LAST, enrollment_status DESC NULLS LAST,
+                         ell_status DESC NULLS LAST, special_ed_flag DESC NULLS LAST)[1] AS kept
     FROM students GROUP BY student_id),
 n AS (SELECT student_id, count(*) AS n_rows FROM students GROUP BY student_id),
 c AS (SELECT student_id, count(*) AS n_versions FROM v GROUP BY student_id)
