@@ -10,10 +10,9 @@ any way, or twice, gives the same target.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.operators.versions import current_versions
 from cohortlens.session import shared_dir
 
 BUCKET = "_bucket"
@@ -35,23 +34,32 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
 def merge_latest(batch: DataFrame, target: str, key: str, order: str, buckets: int = 64) -> DataFrame:
     """Upsert ``batch`` into the Parquet folder ``target``: the greatest ``order`` per key wins.
 
-    Only the buckets present in the batch are read and rewritten.  The merged
-    rows are checkpointed to the session's checkpoint folder before the
-    rewrite, so the write never reads the files it replaces.  Returns the
-    merged rows of the touched buckets (with their bucket column) for callers
-    that maintain outputs derived from the target.
+    Only the buckets present in the batch are read and rewritten.  Rows are
+    shuffled once, by bucket, and the newest row per key is picked within
+    each bucket, so every bucket is written by one task as one file.  When
+    the target already exists the merged rows are checkpointed to the
+    session's checkpoint folder first, so the rewrite never reads the files
+    it replaces.  Returns the merged rows of the touched buckets (with their
+    bucket column) for callers that maintain outputs derived from the target.
     """
     spark = batch.sparkSession
-    shared_dir(spark)
     cols = batch.columns
     incoming = batch.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
-    if path_exists(spark, target):
+    existed = path_exists(spark, target)
+    if existed:
         touched = incoming.select(BUCKET).distinct()
-        existing = spark.read.parquet(target).join(touched, BUCKET, "left_semi").select(*cols, BUCKET)
-        incoming = incoming.unionByName(existing)
-    merged = current_versions(incoming, key, order).checkpoint()
+        current = spark.read.parquet(target).join(touched, BUCKET, "left_semi").select(*cols, BUCKET)
+        incoming = incoming.unionByName(current)
+    newest = Window.partitionBy(BUCKET, key).orderBy(F.col(order).desc())
+    merged = (incoming.repartition(buckets, BUCKET)
+              .withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1).drop("_rn"))
+    if existed:
+        shared_dir(spark)
+        merged = merged.checkpoint()
     overwrite_partitions(merged, target, [BUCKET])
-    return merged
+    if existed:
+        return merged
+    return spark.read.parquet(target)
 
 
 def read_merged(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:

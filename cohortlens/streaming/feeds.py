@@ -43,22 +43,27 @@ def stream_source(spark: SparkSession, path: str, schema: StructType,
 
 def land_new_rows(batch: DataFrame, batch_id: int, landing: str, key: Sequence[str],
                   arrival: str) -> DataFrame:
-    """Write the rows of one batch not landed before; return them (checkpointed).
+    """Write the rows of one batch not landed before; return them as landed.
 
     ``key`` identifies a delivery (rows equal in it are copies) and
     ``arrival`` is its timestamp, which also partitions the landing by day.
+    The batch reads only partitions of earlier batches and writes only its
+    own, so the write never replaces files it reads.  Copies are dropped
+    within the batch by exact row equality.
     """
     spark = batch.sparkSession
-    rows = batch.dropDuplicates(list(key)).withColumn(DAY, utc_date(arrival))
+    rows = batch.distinct().withColumn(DAY, utc_date(arrival))
     if path_exists(spark, landing):
-        days = [r[DAY] for r in rows.select(DAY).distinct().collect()]
+        days = [r[DAY] for r in batch.select(utc_date(arrival).alias(DAY)).distinct().collect()]
         landed = (spark.read.parquet(landing)
                   .where(F.col(DAY).isin(*days) & (F.col(BATCH) < batch_id))
                   .select(*key))
         rows = rows.join(landed, list(key), "left_anti")
-    rows = rows.withColumn(BATCH, F.lit(batch_id)).checkpoint()
+    # Range partitioning on (day, key) gives each task a run of days, so a
+    # batch writes about one file per day, and splits a day too large for one task.
+    rows = rows.withColumn(BATCH, F.lit(batch_id)).repartitionByRange(DAY, *key)
     overwrite_partitions(rows, landing, [DAY, BATCH])
-    return rows
+    return spark.read.parquet(landing).where(F.col(BATCH) == batch_id)
 
 
 def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
