@@ -53,9 +53,10 @@ def land_new_rows(batch: DataFrame, batch_id: int, landing: str, key: Sequence[s
     """
     spark = batch.sparkSession
     rows = batch.distinct().withColumn(DAY, utc_date(arrival))
+    schema = rows.withColumn(BATCH, F.lit(batch_id)).schema
     if path_exists(spark, landing):
         days = [r[DAY] for r in batch.select(utc_date(arrival).alias(DAY)).distinct().collect()]
-        landed = (spark.read.parquet(landing)
+        landed = (spark.read.schema(schema).parquet(landing)
                   .where(F.col(DAY).isin(*days) & (F.col(BATCH) < batch_id))
                   .select(*key))
         rows = rows.join(landed, list(key), "left_anti")
@@ -63,7 +64,7 @@ def land_new_rows(batch: DataFrame, batch_id: int, landing: str, key: Sequence[s
     # batch writes about one file per day, and splits a day too large for one task.
     rows = rows.withColumn(BATCH, F.lit(batch_id)).repartitionByRange(DAY, *key)
     overwrite_partitions(rows, landing, [DAY, BATCH])
-    return spark.read.parquet(landing).where(F.col(BATCH) == batch_id)
+    return spark.read.schema(schema).parquet(landing).where(F.col(BATCH) == batch_id)
 
 
 def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,

@@ -70,23 +70,42 @@ def count_attendance_days(spark: SparkSession, source: str, out_dir: str,
     Each batch's new distinct rows are split: rows with a date, recorded no
     later than ``late_after_days`` days after it, are counted into a per-batch
     delta of day counts; the rest are written to the side table.  Both are
-    written under the batch id, so replays do not double count; the result
-    sums the deltas and depends only on the distinct rows.
+    written under the batch id, so replays do not double count, and the
+    returned table sums the deltas, so it depends only on the distinct rows.
+
+    A feed that arrives in ``recorded_at`` order can bring no counted row for
+    a day once it has delivered a record later than the day's cut-off (any
+    later row for that day would be late), so each batch also appends the
+    days it closes, with their counts, to ``final``: every day is emitted
+    there once.  The returned sums stay exact even for out-of-order feeds.
     """
     shared_dir(spark)
     landing, deltas, side = f"{out_dir}/landing", f"{out_dir}/day_deltas", f"{out_dir}/late_rows"
+    final = f"{out_dir}/final"
+    cols = ["n_records", "n_present", "n_absent", "n_tardy", "n_other"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = land_new_rows(batch, batch_id, landing, DELIVERY_KEY, "recorded_at")
         counted = new.where(F.col("date").isNotNull() & ~is_late(late_after_days))
         set_aside = new.where(F.col("date").isNull() | is_late(late_after_days))
-        overwrite_partitions(daily_counts(counted).withColumn(BATCH, F.lit(batch_id)), deltas, [BATCH])
+        delta = daily_counts(counted).withColumn(BATCH, F.lit(batch_id))
+        progress = new.agg(F.max("recorded_at").alias("progress")).withColumn(BATCH, F.lit(batch_id))
+        overwrite_partitions(delta.unionByName(progress, allowMissingColumns=True), deltas, [BATCH])
         overwrite_partitions(set_aside.select(*ATTENDANCE_COLUMNS, BATCH), side, [BATCH])
+        history = spark.read.parquet(deltas).where(F.col(BATCH) <= batch_id)
+        seen_until = history.agg(F.max("progress")).scalar()
+        totals = history.where(F.col("date").isNotNull()).groupBy("date").agg(
+            *[F.sum(c).cast("long").alias(c) for c in cols])
+        cutoff = F.unix_micros(seen_until) > day_start_micros("date") + late_after_days * MICROS_PER_DAY
+        closed = totals.where(cutoff).withColumn(BATCH, F.lit(batch_id))
+        if path_exists(spark, final):
+            emitted = spark.read.schema(closed.schema).parquet(final).where(F.col(BATCH) < batch_id)
+            closed = closed.join(emitted.select("date"), "date", "left_anti")
+        overwrite_partitions(closed, final, [BATCH])
 
     stream = stream_source(spark, source, ATTENDANCE, max_files_per_trigger)
     run_batches(stream, handle, f"{out_dir}/_checkpoint", "daily_attendance")
-    d = spark.read.parquet(deltas)
-    cols = ["n_records", "n_present", "n_absent", "n_tardy", "n_other"]
+    d = spark.read.parquet(deltas).where(F.col("date").isNotNull())
     out = d.groupBy("date").agg(*[F.sum(c).cast("long").alias(c) for c in cols])
     return out.where(F.col("n_records") > 0)
 

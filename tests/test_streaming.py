@@ -73,6 +73,20 @@ def test_daily_counts_do_not_depend_on_batches(spark, feed_files, tmp_path, data
     assert late.where(~jobs.is_late()).count() == 0
 
 
+def test_days_close_once_with_final_counts_in_arrival_order(spark, data_dir, tmp_path):
+    attendance = spark.read.schema(ATTENDANCE).parquet(f"{data_dir}/odd/attendance.parquet")
+    seconds = F.unix_seconds("recorded_at")
+    lo, hi = attendance.select(seconds.alias("s")).approxQuantile("s", [1 / 3, 2 / 3], 0.0)
+    source = str(tmp_path / "source")
+    for cond in [seconds < lo, (seconds >= lo) & (seconds < hi), seconds >= hi]:
+        attendance.where(cond).coalesce(1).write.mode("append").parquet(source)
+    out = str(tmp_path / "o")
+    whole = jobs.count_attendance_days(spark, source, out, max_files_per_trigger=1)
+    final = spark.read.parquet(f"{out}/final").drop("_batch")
+    assert final.count() == final.select("date").distinct().count() > 0
+    assert final.exceptAll(whole.select(*final.columns)).count() == 0
+
+
 def test_validation_keeps_one_output_per_id(spark, data_dir, tmp_path):
     source = f"{data_dir}/odd/assessments.parquet"
     valid, quarantine = jobs.validate_assessments(spark, source, str(tmp_path / "v"))
