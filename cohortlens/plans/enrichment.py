@@ -202,3 +202,27 @@ SELECT assessment_id, score,
             WHEN score > 80 AND score <= 90 THEN '81-90' WHEN score > 90 AND score <= 100 THEN '91-100'
        END AS score_bin
 FROM assessments"""
+
+
+SUBGROUP_NUMERIC_ENCODING_SQL = f"""
+SELECT assessment_id, student_id, EL_num, SPED_num FROM ({SUBGROUP_LABELS_STRICT_SQL})"""
+
+SUBGROUP_LABELS_LENIENT_SQL = """
+SELECT a.assessment_id, a.student_id, s.ell_status, s.special_ed_flag,
+       CASE WHEN lower(s.ell_status) = 'yes' THEN 'EL' WHEN s.ell_status IS NOT NULL THEN 'Non-EL' END AS EL_flag,
+       CASE WHEN lower(s.special_ed_flag) = 'yes' THEN 'SPED'
+            WHEN s.special_ed_flag IS NOT NULL THEN 'Non-SPED' END AS SPED_flag
+FROM assessments a LEFT JOIN students s ON a.student_id = s.student_id"""
+
+SUBGROUP_FLAG_ALIAS_SQL = f"""
+WITH {ASSESSMENTS_ENRICHED_CTE} SELECT assessment_id, student_id, EL_flag, SPED_flag FROM assessments_enriched"""
+
+ATTENDANCE_FLAGS_SQL = """
+SELECT attendance_id, status, CAST(coalesce(lower(status) = 'absent', false) AS INTEGER) AS absent_flag,
+       CAST(coalesce(lower(status) = 'tardy', false) AS INTEGER) AS tardy_flag
+FROM attendance"""
+
+ATTENDANCE_FLAGS_NULLABLE_SQL = """
+SELECT attendance_id, status, CAST(lower(status) = 'absent' AS INTEGER) AS absent_flag,
+       CAST(lower(status) = 'tardy' AS INTEGER) AS tardy_flag
+FROM attendance"""

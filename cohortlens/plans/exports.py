@@ -153,3 +153,44 @@ def attendance_current_merge(t: SchoolTables, out_dir: str | None = None, bucket
 ATTENDANCE_CURRENT_MERGE_SQL = """
 SELECT * FROM attendance
 QUALIFY row_number() OVER (PARTITION BY attendance_id ORDER BY recorded_at DESC) = 1"""
+
+
+def _count_sql(name: str, sql: str, n_columns: int | None = None) -> str:
+    cols = f", {n_columns} AS n_columns" if n_columns is not None else ""
+    return f"SELECT '{name}' AS name, count(*) AS n_rows{cols} FROM ({sql})"
+
+
+WORKBOOK_REPORT_EXPORT_SQL = "\nUNION ALL ".join([
+    _count_sql("Students", "SELECT * FROM students", 8),
+    _count_sql("Attendance", "SELECT * FROM attendance", 6),
+    _count_sql("Assessments", "SELECT * FROM assessments", 6),
+    _count_sql("Schools", "SELECT * FROM schools", 3),
+    _count_sql("Assessment_Merged", enrichment.ASSESSMENTS_ENRICHED_SQL, 17),
+    _count_sql("Attendance_Merged", enrichment.ATTENDANCE_WITH_STUDENTS_SQL, 15),
+    _count_sql("Student_Summary", metrics.STUDENTS_PER_GRADE_SQL, 2),
+    _count_sql("Assessment_Summary", metrics.AVG_SCORE_BY_GRADE_SUBJECT_SQL, 3),
+    _count_sql("School_Summary", metrics.AVG_SCORE_BY_SCHOOL_GRADE_SUBJECT_SQL, 4),
+    _count_sql("Attendance_Summary", metrics.ATTENDANCE_TOTALS_BY_GRADE_SQL, 4),
+])
+
+PRESENTATION_SUMMARY_EXPORT_SQL = "\nUNION ALL ".join([
+    _count_sql("el_summary", distributions.SCORE_SUMMARY_BY_EL_SQL),
+    _count_sql("sped_summary", distributions.SCORE_SUMMARY_BY_SPED_SQL),
+    _count_sql("grade_summary", distributions.SCORE_SUMMARY_BY_GRADE_SQL),
+    _count_sql("school_summary", distributions.SCORE_SUMMARY_BY_SCHOOL_SQL),
+    _count_sql("att_el_summary", metrics.ATTENDANCE_RATES_BY_EL_SQL),
+    _count_sql("att_sped_summary", metrics.ATTENDANCE_RATES_BY_SPED_SQL),
+    _count_sql("att_grade_summary", metrics.ATTENDANCE_RATES_BY_GRADE_SQL),
+    _count_sql("att_school_summary", metrics.ATTENDANCE_RATES_BY_SCHOOL_SQL),
+])
+
+DASHBOARD_TABLES_EXPORT_SQL = "\nUNION ALL ".join([
+    _count_sql("overview_kpis", metrics.OVERVIEW_KPIS_SQL),
+    _count_sql("grade_distribution", metrics.GRADE_DISTRIBUTION_SQL),
+    _count_sql("attendance_status_by_grade", metrics.ATTENDANCE_STATUS_BY_GRADE_SQL),
+    _count_sql("boxplot_stats_by_el", distributions.BOXPLOT_STATS_BY_EL_SQL),
+    _count_sql("boxplot_stats_by_sped", distributions.BOXPLOT_STATS_BY_SPED_SQL),
+    _count_sql("boxplot_outliers", distributions.BOXPLOT_OUTLIERS_SQL),
+    _count_sql("score_histogram_by_school", metrics.SCORE_HISTOGRAM_BY_SCHOOL_SQL),
+    _count_sql("correlation_matrix", features.CORRELATION_MATRIX_SQL),
+])

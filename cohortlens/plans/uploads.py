@@ -44,3 +44,48 @@ def csv_upload_ingest(t: SchoolTables, out_dir: str | None = None) -> DataFrame:
     """Parse uploaded CSV lines into typed students, attendance and assessments rows."""
     out_dir = out_dir or job_dir(t.spark, "csv_upload_ingest", t.source)
     return ingest_uploads(t.upload_lines, out_dir)
+
+
+def _upload_sql() -> str:
+    """Reference line classification of the uploads, written independently in SQL."""
+    specs = {target: [(f.name, f.dataType.simpleString()) for f in schema.fields]
+             for target, schema in uploads.TARGET_SCHEMAS.items()}
+
+    def check(target):
+        conds = []
+        for i, (name, kind) in enumerate(specs[target], start=1):
+            f = f"nullif(fields[{i}], '')"
+            if kind in ("bigint", "int"):
+                conds.append(f"({f} IS NULL OR (regexp_full_match({f}, '-?[0-9]+') "
+                             f"AND try_cast({f} AS {kind.upper()}) IS NOT NULL))")
+            elif kind == "date":
+                conds.append(f"({f} IS NULL OR (regexp_full_match({f}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                             f"AND try_cast({f} AS DATE) IS NOT NULL))")
+        return f"(len(fields) = {len(specs[target])} AND " + " AND ".join(conds or ["true"]) + ")"
+
+    headers = " ".join(f"WHEN text = '{','.join(n for n, _ in cols)}' THEN '{t}'" for t, cols in specs.items())
+    valid = " ".join(f"WHEN '{t}' THEN {check(t)}" for t in specs)
+    return f"""
+WITH l AS (
+    SELECT file_name, line_no,
+           CASE WHEN line_no = 1 AND starts_with(t0, chr(65279)) THEN substr(t0, 2) ELSE t0 END AS text
+    FROM (SELECT *, CASE WHEN ends_with(line, chr(13)) THEN substr(line, 1, length(line) - 1) ELSE line END AS t0
+          FROM upload_lines)),
+h AS (SELECT file_name, CASE {headers} END AS target FROM l WHERE line_no = 1),
+c AS (
+    SELECT l.file_name, h.target, l.line_no, l.text, string_split(l.text, ',') AS fields FROM l
+    LEFT JOIN h ON l.file_name = h.file_name),
+s AS (
+    SELECT file_name, target,
+           CASE WHEN line_no = 1 THEN 'header' WHEN text = '' THEN 'blank'
+                WHEN target IS NOT NULL AND (CASE target {valid} END) THEN 'loaded'
+                ELSE 'rejected' END AS status
+    FROM c)
+SELECT file_name, max(target) AS target, count(*) AS n_lines,
+       count(*) FILTER (WHERE status = 'loaded') AS n_loaded,
+       count(*) FILTER (WHERE status = 'rejected') AS n_rejected,
+       count(*) FILTER (WHERE status = 'blank') AS n_blank
+FROM s GROUP BY file_name"""
+
+
+CSV_UPLOAD_INGEST_SQL = _upload_sql()
