@@ -166,19 +166,25 @@ UNION ALL SELECT 'duplicate_attendance', 'attendance', count(*) FROM ({DUPLICATE
 
 
 def profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Per column: rows, nulls and exact distinct non-null values, in one pass."""
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"null_{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"distinct_{i}"))
-    wide = df.agg(*aggs)
-    rows = [
-        F.struct(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
-                 F.col("n_rows").alias("n_rows"), F.col(f"null_{i}").alias("n_null"),
-                 F.col(f"distinct_{i}").alias("n_distinct"))
-        for i, c in enumerate(df.columns)
-    ]
-    return wide.select(F.inline(F.array(*rows)))
+    """Per column: rows, nulls and exact distinct non-null values.
+
+    Each column is counted by its own narrow aggregate (the scan reads that
+    column only; partial aggregation collapses frequent values before the
+    shuffle), instead of one aggregate replicating every row once per column.
+    """
+    parts = []
+    for c in df.columns:
+        values = df.select(c).groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
+        parts.append(values.agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).alias("n_rows"),
+            F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col("_n"))), F.lit(0)).alias("n_null"),
+            F.count(c).alias("n_distinct"),
+        ).select(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
+                 "n_rows", "n_null", "n_distinct"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 @query

@@ -3,12 +3,11 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from cohortlens.functions.labels import lenient_label, score_bin, status_flag, strict_label
 from cohortlens.operators import stats
 from cohortlens.plans import attendance, distributions, enrichment, features, metrics, quality
-from frames import T0, frame, tables
+from frames import T0, tables
 
 
 def col_values(df, col, order=None):
