@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.dates import utc_month
 from cohortlens.functions.text import normalize_name
 from cohortlens.operators.graph import connected_components
+from cohortlens.operators.sequence import next_event_time
 from cohortlens.schemas import STUDENT_COLUMNS
 from cohortlens.session import job_dir
 from cohortlens.sinks.datasets import write_datasets
@@ -121,12 +122,13 @@ SELECT student_id, first_name, last_name, grade_level, school_id, enrollment_sta
 def history(updates: DataFrame) -> DataFrame:
     """Versioned rows: each upsert is valid from its change until the student's next change.
 
-    The window orders one student's changes; late deliveries simply sort into
-    place because the order is by ``changed_at``, not by arrival.
+    Changes are ordered by (changed_at, change_id), not by arrival, so late
+    deliveries sort into place.  The next change is found per student and
+    day (``operators.sequence``), so no student's whole history is gathered
+    into one task.
     """
     changes = applicable_changes(updates)
-    w = Window.partitionBy("student_id").orderBy("changed_at", "change_id")
-    h = changes.withColumn("valid_to", F.lead("changed_at").over(w))
+    h = next_event_time(changes, "student_id", "changed_at", "change_id", out="valid_to")
     h = h.where(F.col("op") == "upsert")
     return h.select("change_id", "student_id", *ATTRS, F.col("changed_at").alias("valid_from"), "valid_to",
                     F.col("valid_to").isNull().alias("is_current"))
