@@ -32,8 +32,9 @@ def strict_groups() -> dict:
 
 def score_counts(t: SchoolTables, keys: list[str], labels: dict | None = None) -> DataFrame:
     """Non-null results per (keys..., score) over the enriched results, as ``_w``."""
-    a = t.assessments.select("student_id", "subject", "score").where(F.col("score").isNotNull())
-    per_student = a.groupBy("student_id", "subject", "score").agg(F.count(F.lit(1)).alias("_w"))
+    per_student = t.shared("scores_per_student", lambda: (
+        t.assessments.select("student_id", "subject", "score").where(F.col("score").isNotNull())
+        .groupBy("student_id", "subject", "score").agg(F.count(F.lit(1)).alias("_w"))))
     s = t.students.select("student_id", "grade_level", "school_id", "ell_status", "special_ed_flag")
     j = per_student.join(s, "student_id", "left")
     if "school_name" in keys:

@@ -62,7 +62,8 @@ def workbook_tables(t: SchoolTables) -> dict[str, DataFrame]:
 def workbook_report_export(t: SchoolTables, out_dir: str | None = None) -> DataFrame:
     """Write the ten workbook tables as named Parquet datasets; return their shapes."""
     out_dir = out_dir or job_dir(t.spark, "workbook_report_export", t.source)
-    paths = write_datasets(workbook_tables(t), out_dir)
+    with t.keeping():
+        paths = write_datasets(workbook_tables(t), out_dir)
     return manifest(t.spark, paths, with_columns=True)
 
 
@@ -85,11 +86,13 @@ def presentation_summary_export(t: SchoolTables, out_dir: str | None = None) ->
     """Write the eight group-comparison tables as CSV (header, nulls as NA); return row counts.
 
     Each table is small (one row per group), so it is coalesced to a single
-    file per dataset.
+    file per dataset.  The per-student fact counts behind all eight are
+    computed once for the job.
     """
     out_dir = out_dir or job_dir(t.spark, "presentation_summary_export", t.source)
-    frames = {name: fn.on_tables(t).coalesce(1) for name, fn in PRESENTATION_TABLES.items()}
-    paths = write_datasets(frames, out_dir, fmt="csv", options=CSV_OPTIONS)
+    with t.keeping():
+        frames = {name: fn.on_tables(t).coalesce(1) for name, fn in PRESENTATION_TABLES.items()}
+        paths = write_datasets(frames, out_dir, fmt="csv", options=CSV_OPTIONS)
     return manifest(t.spark, paths, fmt="csv", options=CSV_OPTIONS)
 
 
@@ -109,7 +112,8 @@ DASHBOARD_TABLES = {
 def dashboard_tables_export(t: SchoolTables, out_dir: str | None = None) -> DataFrame:
     """Write the eight tables behind the dashboard page as named datasets; return row counts."""
     out_dir = out_dir or job_dir(t.spark, "dashboard_tables_export", t.source)
-    paths = write_datasets({name: fn.on_tables(t) for name, fn in DASHBOARD_TABLES.items()}, out_dir)
+    with t.keeping():
+        paths = write_datasets({name: fn.on_tables(t) for name, fn in DASHBOARD_TABLES.items()}, out_dir)
     return manifest(t.spark, paths)
 
 

@@ -26,7 +26,7 @@ from cohortlens.sources.tables import SchoolTables, query
 @query
 def attendance_rate_by_school(t: SchoolTables) -> DataFrame:
     """Share of matched attendance records marked exactly 'Present', per school_id."""
-    per_student = attendance_counts(t.attendance.select("student_id", "status"))
+    per_student = attendance_per_student(t)
     j = per_student.join(t.students.select("student_id", "school_id"), "student_id", "inner")
     g = j.groupBy("school_id").agg(F.sum("n_present_exact").alias("p"), F.sum("n_rows").alias("n"))
     return g.select("school_id", ratio("p", "n").alias("attendance_rate"))
@@ -167,7 +167,7 @@ GROUP BY school_name, grade_level, subject"""
 @query
 def attendance_totals_by_grade(t: SchoolTables) -> DataFrame:
     """Absent and tardy records and records with a status, per non-null grade."""
-    per_student = attendance_counts(t.attendance.select("student_id", "status"))
+    per_student = attendance_per_student(t)
     j = per_student.join(t.students.select("student_id", "grade_level"), "student_id")
     j = j.where(F.col("grade_level").isNotNull())
     return j.groupBy("grade_level").agg(
@@ -317,7 +317,7 @@ FROM assessments_enriched GROUP BY CUBE (school_name, grade_level, subject)"""
 @query
 def attendance_cube(t: SchoolTables) -> DataFrame:
     """Absent, tardy and recorded-day totals for every subset of (school_id, grade)."""
-    per_student = attendance_counts(t.attendance.select("student_id", "status"))
+    per_student = attendance_per_student(t)
     j = per_student.join(t.students.select("student_id", "school_id", "grade_level"), "student_id", "left")
     fine = j.groupBy("school_id", "grade_level").agg(
         F.sum("n_rows").alias("r"), F.sum("n_absent").alias("a"),
@@ -349,6 +349,12 @@ RATE_GROUPS = {
 }
 
 
+def attendance_per_student(t: SchoolTables) -> DataFrame:
+    """Attendance record counts per student by status class (shared by several reports)."""
+    return t.shared("attendance_per_student",
+                    lambda: attendance_counts(t.attendance.select("student_id", "status")))
+
+
 def attendance_rates(t: SchoolTables, group: str, nulls: str = "skip") -> DataFrame:
     """Shares of absent and tardy records per group, long form ``(group, type, value)``.
 
@@ -356,7 +362,7 @@ def attendance_rates(t: SchoolTables, group: str, nulls: str = "skip") -> DataFr
     one null status in a group makes both shares null, as a mean without
     null removal would.
     """
-    per_student = attendance_counts(t.attendance.select("student_id", "status"))
+    per_student = attendance_per_student(t)
     students = t.students.select("student_id", "school_id", "grade_level", "ell_status", "special_ed_flag")
     j = per_student.join(students, "student_id", "left")
     if group == "school_name":

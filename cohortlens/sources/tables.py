@@ -9,8 +9,11 @@ on hand-made rows.
 
 from __future__ import annotations
 
+import contextlib
 import functools
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+
+from pyspark import StorageLevel
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +38,8 @@ class SchoolTables:
         self.spark = spark
         self.root = root
         self._frames = dict(frames or {})
+        self._shared: dict[str, DataFrame] = {}
+        self._keep = False
 
     @classmethod
     def at(cls, spark: SparkSession, root: str) -> "SchoolTables":
@@ -61,6 +66,30 @@ class SchoolTables:
             return self.get(name)
         raise AttributeError(name)
 
+    def shared(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A derived frame built once and reused by every job on these tables.
+
+        Inside ``keeping()`` it is also persisted, so a job writing several
+        outputs computes it once.
+        """
+        if name not in self._shared:
+            df = build()
+            if self._keep:
+                df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            self._shared[name] = df
+        return self._shared[name]
+
+    @contextlib.contextmanager
+    def keeping(self) -> Iterator["SchoolTables"]:
+        """Persist shared intermediates for the duration of a multi-output job."""
+        self._keep, self._shared = True, {}
+        try:
+            yield self
+        finally:
+            for df in self._shared.values():
+                df.unpersist()
+            self._keep, self._shared = False, {}
+
     def core(self) -> dict[str, DataFrame]:
         """Name-to-table map of the four core tables."""
         return {name: self.get(name) for name in CORE_TABLES}
