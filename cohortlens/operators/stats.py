@@ -41,7 +41,7 @@ def summary_stats(counts: DataFrame, keys: Sequence[str], value: str,
     valid_w = F.when(v.isNotNull(), w)
     q = F.percentile(v, list(QUARTILES), valid_w)
     out = counts.groupBy(*keys).agg(
-        F.sum(valid_w).alias("n"),
+        F.coalesce(F.sum(valid_w), F.lit(0)).alias("n"),
         F.try_divide(F.sum(v.cast("long") * w).cast("double"), F.sum(valid_w).cast("double")).alias("mean"),
         q.alias("_q"),
         F.min(v).cast("double").alias("min"),

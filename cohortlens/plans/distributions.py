@@ -30,46 +30,60 @@ def strict_groups() -> dict:
             "SPED_flag": strict_label("special_ed_flag", *SPED_LABELS)}
 
 
-def score_counts(t: SchoolTables, keys: list[str], labels: dict | None = None) -> DataFrame:
-    """Non-null results per (keys..., score) over the enriched results, as ``_w``."""
+def score_counts(t: SchoolTables, keys: list[str], labels: dict | None = None,
+                 with_null_scores: bool = False) -> DataFrame:
+    """Results per (keys..., score) over the enriched results, as ``_w``.
+
+    Null scores are left out unless ``with_null_scores`` (needed when a
+    null must make its group's statistics null).
+    """
     per_student = t.shared("scores_per_student", lambda: (
-        t.assessments.select("student_id", "subject", "score").where(F.col("score").isNotNull())
+        t.assessments.select("student_id", "subject", "score")
         .groupBy("student_id", "subject", "score").agg(F.count(F.lit(1)).alias("_w"))))
+    if not with_null_scores:
+        per_student = per_student.where(F.col("score").isNotNull())
     s = t.students.select("student_id", "grade_level", "school_id", "ell_status", "special_ed_flag")
     j = per_student.join(s, "student_id", "left")
     if "school_name" in keys:
         j = joins.with_schools(j, t.schools, "left", columns=("school_name",))
     j = j.withColumns({k: v for k, v in (labels or lenient_groups()).items() if k in keys})
-    return stats.value_counts(j, keys, "score", weight="_w")
+    return j.groupBy(*keys, "score").agg(F.sum("_w").alias("_w"))
 
 
-def score_summary(t: SchoolTables, group: str, digits: int | None = 2) -> DataFrame:
-    counts = score_counts(t, [group, "subject"])
-    return stats.summary_stats(counts, [group, "subject"], "score", digits=digits)
+def score_summary(t: SchoolTables, group: str, digits: int | None = 2, nulls: str = "skip") -> DataFrame:
+    """Summary statistics of scores per (group, subject).
+
+    ``nulls="skip"`` summarises the non-null scores; ``"propagate"`` makes every
+    statistic of a group holding a null score null, as summaries computed
+    without removing missing values would.  Groups of only null scores appear
+    in "propagate" mode only.
+    """
+    counts = score_counts(t, [group, "subject"], with_null_scores=nulls == "propagate")
+    return stats.summary_stats(counts, [group, "subject"], "score", digits=digits, nulls=nulls)
 
 
 @query
-def score_summary_by_el(t: SchoolTables) -> DataFrame:
+def score_summary_by_el(t: SchoolTables, nulls: str = "skip") -> DataFrame:
     """n, mean, quartiles, min and max of scores per (EL group, subject), 2 decimals."""
-    return score_summary(t, "EL_flag")
+    return score_summary(t, "EL_flag", nulls=nulls)
 
 
 @query
-def score_summary_by_sped(t: SchoolTables) -> DataFrame:
+def score_summary_by_sped(t: SchoolTables, nulls: str = "skip") -> DataFrame:
     """n, mean, quartiles, min and max of scores per (SPED group, subject), 2 decimals."""
-    return score_summary(t, "SPED_flag")
+    return score_summary(t, "SPED_flag", nulls=nulls)
 
 
 @query
-def score_summary_by_grade(t: SchoolTables) -> DataFrame:
+def score_summary_by_grade(t: SchoolTables, nulls: str = "skip") -> DataFrame:
     """n, mean, quartiles, min and max of scores per (grade, subject), 2 decimals."""
-    return score_summary(t, "grade_level")
+    return score_summary(t, "grade_level", nulls=nulls)
 
 
 @query
-def score_summary_by_school(t: SchoolTables) -> DataFrame:
+def score_summary_by_school(t: SchoolTables, nulls: str = "skip") -> DataFrame:
     """n, mean, quartiles, min and max of scores per (school name, subject), 2 decimals."""
-    return score_summary(t, "school_name")
+    return score_summary(t, "school_name", nulls=nulls)
 
 
 _LENIENT_SQL = {

@@ -225,13 +225,19 @@ WHERE school_name IS NOT NULL AND score_bin IS NOT NULL GROUP BY school_name, sc
 
 
 @query
-def overview_kpis(t: SchoolTables) -> DataFrame:
+def overview_kpis(t: SchoolTables, nulls: str = "skip") -> DataFrame:
     """Four headline figures as text: total students, average score, % EL, % SPED.
 
     Uses the unjoined tables; '% EL' and '% SPED' count exactly 'Yes' among
     non-null values.  Figures are rounded to one decimal, halves to even.
+    With ``nulls="propagate"`` one null score makes the average null and one
+    null flag makes its percentage null.
     """
-    avg_score = t.assessments.agg(F.avg("score")).scalar()
+    score = F.col("score")
+    avg = F.avg(score)
+    if nulls == "propagate":
+        avg = F.when(F.count(score) == F.count(F.lit(1)), avg)
+    avg_score = t.assessments.agg(avg).scalar()
     s = t.students.agg(
         F.count(F.lit(1)).alias("total"),
         F.count("ell_status").alias("el_known"),
@@ -242,6 +248,8 @@ def overview_kpis(t: SchoolTables) -> DataFrame:
 
     def percent(yes, known):
         value = round_half_even(F.try_divide(F.col(yes) * 100.0, F.col(known).cast("double")), 1)
+        if nulls == "propagate":
+            value = F.when(F.col(known) == F.col("total"), value)
         return F.concat(number_text(value), F.lit("%"))
 
     def row(metric, value):

@@ -216,3 +216,23 @@ def test_enriched_joins_keep_every_fact_row(spark):
                                                        "recorded_at": T0}])
     rows = enrichment.assessments_enriched.on_tables(t).collect()
     assert len(rows) == 2 * 2 + 1
+
+
+def test_score_summary_propagates_null_scores(spark):
+    t = tables(spark, students=[{"student_id": 1, "ell_status": "No"}, {"student_id": 2, "ell_status": "Yes"}],
+               assessments=scored(spark, [70, None, 80], 1)
+               + [{**r, "assessment_id": r["assessment_id"] + 10} for r in scored(spark, [60, 90], 2)])
+    skip = {r.EL_flag: r for r in distributions.score_summary_by_el.on_tables(t).collect()}
+    prop = {r.EL_flag: r for r in distributions.score_summary_by_el.on_tables(t, nulls="propagate").collect()}
+    assert (skip["Non-EL"].n, skip["Non-EL"].mean) == (2, 75.0)
+    assert prop["Non-EL"].mean is None and prop["Non-EL"].median is None
+    assert (prop["EL"].n, prop["EL"].mean) == (2, 75.0)
+
+
+def test_kpis_propagate_null_scores(spark):
+    t = tables(spark, students=[{"student_id": 1, "ell_status": "Yes"}, {"student_id": 2}],
+               assessments=scored(spark, [70, None]))
+    skip = {r.Metric: r.Value for r in metrics.overview_kpis.on_tables(t).collect()}
+    prop = {r.Metric: r.Value for r in metrics.overview_kpis.on_tables(t, nulls="propagate").collect()}
+    assert (skip["Average Score"], skip["% EL"]) == ("70", "100%")
+    assert (prop["Average Score"], prop["% EL"]) == (None, None)
