@@ -35,3 +35,16 @@ def test_facts_are_reduced_before_the_student_join(spark, data_dir):
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     join_at = plan.index("Join")
     assert "Aggregate [student_id" in plan[join_at:]
+
+
+def test_current_versions_limit_before_the_shuffle(spark, data_dir):
+    text = plan_text(attendance.chronic_absenteeism(spark, f"{data_dir}/sf0.001"))
+    assert "WindowGroupLimit" in text and "Partial" in text
+
+
+@pytest.mark.parametrize("fn", [
+    metrics.attendance_rates_by_school, distributions.boxplot_outliers, outcomes.district_summary,
+])
+def test_no_join_hints(spark, data_dir, fn):
+    analyzed = fn(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().analyzed().toString()
+    assert "ResolvedHint" not in analyzed and "broadcast" not in analyzed.lower()
