@@ -4,8 +4,8 @@ Every micro-batch is written under its batch id with dynamic partition
 overwrite, so a batch that is replayed after a failure (written but not yet
 committed in the checkpoint) replaces its own earlier output instead of
 adding to it.  Repeated deliveries are dropped by an anti join against rows
-landed by *earlier* batches only, restricted to the arrival days the batch
-touches, so the work per batch does not grow with the landed history and a
+landed by *earlier* batches only, restricted to the arrival period the batch
+covers, so the work per batch does not grow with the landed history and a
 replayed batch sees exactly what it saw the first time.  Nothing is kept in
 streaming state, so no watermark can drop a row that arrives out of order.
 """
@@ -18,11 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortlens.functions.dates import utc_date
 from cohortlens.sinks.merge import path_exists, overwrite_partitions
 
 BATCH = "_batch"
-DAY = "_day"
 
 
 def stream_source(spark: SparkSession, path: str, schema: StructType,
@@ -45,25 +43,26 @@ def land_new_rows(batch: DataFrame, batch_id: int, landing: str, key: Sequence[s
                   arrival: str) -> DataFrame:
     """Write the rows of one batch not landed before; return them as landed.
 
-    ``key`` identifies a delivery (rows equal in it are copies) and
-    ``arrival`` is its timestamp, which also partitions the landing by day.
-    The batch reads only partitions of earlier batches and writes only its
-    own, so the write never replaces files it reads.  Copies are dropped
+    ``key`` identifies a delivery (rows equal in it are copies, so a repeat
+    carries the same ``arrival`` timestamp).  Earlier batches are searched
+    only within this batch's arrival range: the filter reaches the Parquet
+    scan, whose row-group statistics skip the files of other periods, so the
+    lookup does not grow with the landed history.  The batch reads only
+    earlier batches' partitions and writes only its own.  Copies are dropped
     within the batch by exact row equality.
     """
     spark = batch.sparkSession
-    rows = batch.distinct().withColumn(DAY, utc_date(arrival))
+    rows = batch.distinct()
     schema = rows.withColumn(BATCH, F.lit(batch_id)).schema
     if path_exists(spark, landing):
-        days = [r[DAY] for r in batch.select(utc_date(arrival).alias(DAY)).distinct().collect()]
-        landed = (spark.read.schema(schema).parquet(landing)
-                  .where(F.col(DAY).isin(*days) & (F.col(BATCH) < batch_id))
-                  .select(*key))
-        rows = rows.join(landed, list(key), "left_anti")
-    # Range partitioning on (day, key) gives each task a run of days, so a
-    # batch writes about one file per day, and splits a day too large for one task.
-    rows = rows.withColumn(BATCH, F.lit(batch_id)).repartitionByRange(DAY, *key)
-    overwrite_partitions(rows, landing, [DAY, BATCH])
+        lo, hi = batch.agg(F.min(arrival), F.max(arrival)).first()
+        if lo is not None:
+            landed = (spark.read.schema(schema).parquet(landing)
+                      .where((F.col(BATCH) < batch_id) & F.col(arrival).between(lo, hi))
+                      .select(*key))
+            rows = rows.join(landed, list(key), "left_anti")
+    rows = rows.withColumn(BATCH, F.lit(batch_id)).sortWithinPartitions(arrival)
+    overwrite_partitions(rows, landing, [BATCH])
     return spark.read.schema(schema).parquet(landing).where(F.col(BATCH) == batch_id)
 
 
