@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def write_datasets(frames: dict[str, DataFrame], out_dir: str, fmt: str = "parquet",
-                   options: dict[str, str] | None = None) -> dict[str, str]:
+                   options: dict[str, str] | None = None, concurrency: int = 4) -> dict[str, str]:
     """Write each frame to ``out_dir/<name>``, replacing an earlier run's output.
 
     Returns the path of each dataset.  Each write is one distributed job; the
-    committer makes a dataset appear whole or not at all.
+    committer makes a dataset appear whole or not at all.  Up to
+    ``concurrency`` independent writes are submitted at once, so the
+    scheduler can fill executors that one small job would leave idle.
     """
-    paths = {}
-    for name, df in frames.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        writer = df.write.mode("overwrite").format(fmt)
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in frames}
+
+    def write(name: str) -> None:
+        writer = frames[name].write.mode("overwrite").format(fmt)
         for key, value in (options or {}).items():
             writer = writer.option(key, value)
-        writer.save(path)
-        paths[name] = path
+        writer.save(paths[name])
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        for future in [pool.submit(write, name) for name in frames]:
+            future.result()
     return paths
 
 
