@@ -10,9 +10,10 @@ any way, or twice, gives the same target.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.operators.versions import current_versions
 from cohortlens.session import shared_dir
 
 BUCKET = "_bucket"
@@ -34,9 +35,11 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
 def merge_latest(batch: DataFrame, target: str, key: str, order: str, buckets: int = 64) -> DataFrame:
     """Upsert ``batch`` into the Parquet folder ``target``: the greatest ``order`` per key wins.
 
-    Only the buckets present in the batch are read and rewritten.  Rows are
-    shuffled once, by bucket, and the newest row per key is picked within
-    each bucket, so every bucket is written by one task as one file.  When
+    Only the buckets present in the batch are read and rewritten.  The newest
+    row per key is picked first (each map task keeps only its newest row of a
+    key before the shuffle, so a key with many copies or versions cannot
+    flood one task); the surviving rows, one per key, are then spread by
+    bucket so every bucket is written by one task as one file.  When
     the target already exists the merged rows are checkpointed to the
     session's checkpoint folder first, so the rewrite never reads the files
     it replaces.  Returns the merged rows of the touched buckets (with their
@@ -50,9 +53,7 @@ def merge_latest(batch: DataFrame, target: str, key: str, order: str, buckets: i
         touched = incoming.select(BUCKET).distinct()
         current = spark.read.parquet(target).join(touched, BUCKET, "left_semi").select(*cols, BUCKET)
         incoming = incoming.unionByName(current)
-    newest = Window.partitionBy(BUCKET, key).orderBy(F.col(order).desc())
-    merged = (incoming.repartition(buckets, BUCKET)
-              .withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1).drop("_rn"))
+    merged = current_versions(incoming, key, order).repartition(buckets, BUCKET)
     if existed:
         shared_dir(spark)
         merged = merged.checkpoint()
