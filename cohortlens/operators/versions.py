@@ -23,7 +23,3 @@ def current_versions(df: DataFrame, key: str, order: str = "recorded_at") -> Dat
     newest = Window.partitionBy(key).orderBy(F.col(order).desc())
     return df.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1).drop("_rn")
 
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact repeats counted once (project first: fewer columns, smaller shuffle)."""
-    return df.distinct()
