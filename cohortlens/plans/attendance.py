@@ -144,3 +144,31 @@ def approx_distinct_students_per_day(t: SchoolTables, rsd: float = 0.01) -> Data
     a = t.attendance.select("date", "student_id")
     a = a.where(F.col("date").isNotNull() & F.col("student_id").isNotNull())
     return a.groupBy("date").agg(F.approx_count_distinct("student_id", rsd).cast("double").alias("n_students_est"))
+
+
+@query
+def chronic_absence_by_school(t: SchoolTables, threshold: float = 0.10) -> DataFrame:
+    """Per school and grade: students with current records, how many are chronically absent, and the share.
+
+    A school's students are the distinct ids of student rows naming it (a
+    student stored with two schools or grades counts in each); each is
+    counted once with the absence rate of its current records.
+    """
+    members = t.students.select("school_id", "grade_level", "student_id").where(
+        F.col("school_id").isNotNull() & F.col("student_id").isNotNull()).distinct()
+    j = members.join(student_absence(t).select("student_id", "absence_rate"), "student_id")
+    g = j.groupBy("school_id", "grade_level").agg(
+        F.count(F.lit(1)).alias("n_students"),
+        F.count_if(F.col("absence_rate") >= threshold).alias("n_chronic"))
+    return g.withColumn("chronic_share", ratio("n_chronic", "n_students"))
+
+
+CHRONIC_ABSENCE_BY_SCHOOL_SQL = f"""
+WITH {CURRENT_ATTENDANCE_CTE}, {STUDENT_ABSENCE_CTE},
+m AS (SELECT DISTINCT school_id, grade_level, student_id FROM students
+      WHERE school_id IS NOT NULL AND student_id IS NOT NULL)
+SELECT m.school_id, m.grade_level, count(*) AS n_students,
+       count(*) FILTER (WHERE a.absence_rate >= 0.10) AS n_chronic,
+       (count(*) FILTER (WHERE a.absence_rate >= 0.10))::DOUBLE / count(*) AS chronic_share
+FROM m JOIN student_absence a ON m.student_id = a.student_id
+GROUP BY m.school_id, m.grade_level"""

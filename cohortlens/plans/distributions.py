@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.dates import month_text
 from cohortlens.functions.labels import EL_LABELS, SPED_LABELS, lenient_label, strict_label
 from cohortlens.operators import joins, stats
+from cohortlens.plans.outcomes import valid_current_scores
 from cohortlens.plans.sqltext import ASSESSMENTS_ENRICHED_CTE, round_half_even_sql
 from cohortlens.sources.tables import SchoolTables, query
 
@@ -220,3 +222,28 @@ def approx_score_quartiles_by_school(t: SchoolTables, accuracy: int = 10_000) ->
     return g.select("school_name", "n", F.col("_q")[0].cast("double").alias("q1"),
                     F.col("_q")[1].cast("double").alias("median"),
                     F.col("_q")[2].cast("double").alias("q3"))
+
+
+@query
+def score_window_summary(t: SchoolTables) -> DataFrame:
+    """n, mean, quartiles, min and max of valid current scores per test month and subject (2 decimals).
+
+    Results are taken in their latest version with a score from 0 to 100 and
+    a test date; the test month ('yyyy-MM') stands for the testing window.
+    """
+    v = valid_current_scores(t, "subject", "test_date").where(F.col("test_date").isNotNull())
+    v = v.withColumn("test_month", month_text("test_date"))
+    counts = stats.value_counts(v, ["test_month", "subject"], "score")
+    return stats.summary_stats(counts, ["test_month", "subject"], "score", digits=2)
+
+
+SCORE_WINDOW_SUMMARY_SQL = f"""
+WITH c AS (SELECT * FROM assessments
+           QUALIFY row_number() OVER (PARTITION BY assessment_id ORDER BY recorded_at DESC) = 1),
+g AS (SELECT strftime(test_date, '%Y-%m') AS test_month, subject, score FROM c
+      WHERE score BETWEEN 0 AND 100 AND test_date IS NOT NULL)
+SELECT test_month, subject, count(*) AS n, {round_half_even_sql('sum(score)', 'count(score)', 2)} AS mean,
+       round_even(quantile_cont(score, 0.5), 2) AS median, round_even(quantile_cont(score, 0.25), 2) AS q1,
+       round_even(quantile_cont(score, 0.75), 2) AS q3, CAST(min(score) AS DOUBLE) AS min,
+       CAST(max(score) AS DOUBLE) AS max
+FROM g GROUP BY test_month, subject"""
