@@ -172,3 +172,32 @@ SELECT m.school_id, m.grade_level, count(*) AS n_students,
        (count(*) FILTER (WHERE a.absence_rate >= 0.10))::DOUBLE / count(*) AS chronic_share
 FROM m JOIN student_absence a ON m.student_id = a.student_id
 GROUP BY m.school_id, m.grade_level"""
+
+
+@query
+def attendance_status_audit(t: SchoolTables) -> DataFrame:
+    """Attendance records re-sent in later versions: version count, first and final status.
+
+    Exact repeats are one version (rows equal in attendance_id and
+    recorded_at are copies).  ``changed`` compares the first and final status
+    exactly, nulls equal only to each other.
+    """
+    a = t.attendance.select("attendance_id", "recorded_at", "status")
+    versions = a.groupBy("attendance_id", "recorded_at").agg(F.max("status").alias("status"))
+    g = versions.groupBy("attendance_id").agg(
+        F.count(F.lit(1)).alias("n_versions"),
+        F.min_by("status", "recorded_at").alias("first_status"),
+        F.max_by("status", "recorded_at").alias("final_status"),
+        F.min("recorded_at").alias("first_recorded_at"),
+        F.max("recorded_at").alias("final_recorded_at"))
+    g = g.where(F.col("n_versions") > 1)
+    return g.withColumn("changed", ~F.col("first_status").eqNullSafe(F.col("final_status")))
+
+
+ATTENDANCE_STATUS_AUDIT_SQL = """
+WITH v AS (SELECT DISTINCT attendance_id, recorded_at, status FROM attendance)
+SELECT attendance_id, count(*) AS n_versions, arg_min_null(status, recorded_at) AS first_status,
+       arg_max_null(status, recorded_at) AS final_status, min(recorded_at) AS first_recorded_at,
+       max(recorded_at) AS final_recorded_at,
+       arg_min_null(status, recorded_at) IS DISTINCT FROM arg_max_null(status, recorded_at) AS changed
+FROM v GROUP BY attendance_id HAVING count(*) > 1"""
