@@ -201,3 +201,26 @@ SELECT attendance_id, count(*) AS n_versions, arg_min_null(status, recorded_at)
        max(recorded_at) AS final_recorded_at,
        arg_min_null(status, recorded_at) IS DISTINCT FROM arg_max_null(status, recorded_at) AS changed
 FROM v GROUP BY attendance_id HAVING count(*) > 1"""
+
+
+@query
+def school_attendance_by_weekday(t: SchoolTables) -> DataFrame:
+    """Per school and weekday (1 = Monday ... 7 = Sunday), current records and the share present."""
+    cur = current_attendance(t, "student_id", "date", "status")
+    cur = cur.where(F.col("date").isNotNull() & F.col("status").isNotNull())
+    weekday = ((F.dayofweek("date") + 5) % 7 + 1).alias("weekday")
+    per_student = cur.groupBy("student_id", weekday).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.lower("status") == "present").alias("p"))
+    j = per_student.join(t.students.select("student_id", "school_id"), "student_id", "left")
+    g = j.groupBy("school_id", "weekday").agg(F.sum("n").alias("n_records"), F.sum("p").alias("n_present"))
+    return g.withColumn("present_rate", ratio("n_present", "n_records"))
+
+
+SCHOOL_ATTENDANCE_BY_WEEKDAY_SQL = f"""
+WITH {CURRENT_ATTENDANCE_CTE}
+SELECT s.school_id, CAST(isodow(a.date) AS INTEGER) AS weekday, count(*) AS n_records,
+       count(*) FILTER (WHERE lower(a.status) = 'present') AS n_present,
+       (count(*) FILTER (WHERE lower(a.status) = 'present'))::DOUBLE / count(*) AS present_rate
+FROM current_attendance a LEFT JOIN students s ON a.student_id = s.student_id
+WHERE a.date IS NOT NULL AND a.status IS NOT NULL
+GROUP BY s.school_id, isodow(a.date)"""
