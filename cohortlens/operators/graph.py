@@ -1,13 +1,11 @@
-"""Connected components over a membership graph, without pair expansion.
-
-Links are given implicitly as memberships ``(node, group)``: every two nodes
-sharing a group are linked.  Emitting all pairs of a group would be
-quadratic in its size, so labels are propagated through the groups instead:
-each round a group takes the smallest label among its members, and each node
-the smallest label among its groups.  After as many rounds as the longest
-chain of groups, every node carries the smallest node id of its component.
-Lineage is cut with reliable checkpoints in the session's checkpoint folder,
-so a lost executor costs at most one round.
+"""Connected components by alternating star contraction.
+
+Every round rewrites the links so that each node points to a smaller one it is
+connected to: first each node's larger neighbours are linked to its smallest
+neighbour, then its smaller ones are.  Components turn into stars around their
+smallest node in a number of rounds that grows with the logarithm of the longest
+chain, and the number of links never grows.  Each round is checkpointed into the
+session's checkpoint folder, so a lost executor costs at most one round.
 """
 
 from __future__ import annotations
@@ -18,26 +16,52 @@ from pyspark.sql import functions as F
 from cohortlens.session import shared_dir
 
 
-def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "node",
-                         group: str = "group", max_rounds: int = 100) -> DataFrame:
-    """``(node, component)`` where component is the smallest node id reachable."""
-    spark = nodes.sparkSession
-    shared_dir(spark)
-    edges = memberships.select(F.col(node).alias("node"), F.col(group).alias("group")).distinct()
-    edges = edges.checkpoint()
-    labels = nodes.select(F.col(node).alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        group_label = edges.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
-        node_label = edges.join(group_label, "group").groupBy("node").agg(F.min("glabel").alias("nlabel"))
-        updated = labels.join(node_label, "node", "left").select(
-            "node", F.least("label", F.coalesce("nlabel", "label")).alias("label"),
-            (F.col("nlabel") < F.col("label")).alias("_changed"))
-        updated = updated.checkpoint()
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.select(F.col("node").alias(node), F.col("label").alias("component"))
+def group_links(memberships: DataFrame, node: str, group: list[str]) -> DataFrame:
+    """Links ``(a, b)`` that connect all members of a group through its smallest member.
+
+    A group of n members gives n links instead of all its pairs.  Rows with a null
+    node are left out; null group values are values like any other.
+    """
+    members = memberships.where(F.col(node).isNotNull())
+    hubs = members.groupBy(*[F.col(g).alias(f"_{g}") for g in group]).agg(F.min(node).alias("b"))
+    same = [F.col(g).eqNullSafe(F.col(f"_{g}")) for g in group]
+    return members.join(hubs, same).select(F.col(node).alias("a"), "b").where("a <> b")
+
+
+def component_roots(links: DataFrame) -> DataFrame:
+    """``(node, component)`` for every linked node; component is the smallest node reachable.
+
+    ``links`` holds columns ``a`` and ``b`` in any direction, repeats allowed.  Links
+    with a null end and from a node to itself say nothing and are left out, as are
+    nodes without a link.
+    """
+    shared_dir(links.sparkSession)
+    edges = links.where("a <> b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    before = None
+    while (now := _state(edges)) != before:
+        before = now
+        edges = _to_lower_neighbours(_to_lowest_neighbour(edges)).checkpoint()
+    roots = edges.select(F.col("b").alias("a")).distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        roots.select("a", "a"))
+
+
+def _to_lowest_neighbour(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node among it and its neighbours."""
+    both = edges.union(edges.select("b", "a"))
+    lowest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _to_lower_neighbours(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    lowest = edges.groupBy("a").agg(F.min("b").alias("m"))
+    moved = edges.join(lowest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.union(lowest.select("a", "m")).distinct()
+
+
+def _state(edges: DataFrame) -> tuple:
+    """Number and order-free digest of the links; equal digests mean nothing moved."""
+    mark = F.xxhash64("a", "b")
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(mark), F.bit_xor(F.xxhash64(mark))).first())

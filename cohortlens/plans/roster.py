@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import utc_month
 from cohortlens.functions.text import normalize_name
-from cohortlens.operators.graph import connected_components
+from cohortlens.operators.graph import component_roots, group_links
 from cohortlens.operators.sequence import next_event_time
 from cohortlens.schemas import STUDENT_COLUMNS
 from cohortlens.session import job_dir
@@ -169,7 +169,7 @@ FROM c GROUP BY 1, 2"""
 
 
 def identity_memberships(students: DataFrame) -> DataFrame:
-    """``(student_id, group)`` for rows that can link: one group per block and grade run.
+    """``(student_id, school_id, nf, nl, run)`` for rows that can link: one group per block and grade run.
 
     Rows link when they share school and normalised names and their grades
     differ by at most one.  Within a block (school, names) the distinct grades
@@ -189,15 +189,16 @@ def identity_memberships(students: DataFrame) -> DataFrame:
         "run", F.sum("_start").over(block.rowsBetween(Window.unboundedPreceding, 0)))
     groups = rows.join(runs.select("school_id", "nf", "nl", "grade_level", "run"),
                        ["school_id", "nf", "nl", "grade_level"])
-    return groups.select("student_id", F.xxhash64("school_id", "nf", "nl", "run").alias("group"))
+    return groups.select("student_id", "school_id", "nf", "nl", "run")
 
 
 @query
 def student_identity_clusters(t: SchoolTables) -> DataFrame:
     """Clusters of student ids that probably denote one person (connected components)."""
-    nodes = t.students.select(F.col("student_id").alias("node")).where(F.col("node").isNotNull())
-    members = identity_memberships(t.students).select(F.col("student_id").alias("node"), "group")
-    comp = connected_components(nodes, members)
+    nodes = t.students.select(F.col("student_id").alias("node")).where(F.col("node").isNotNull()).distinct()
+    links = group_links(identity_memberships(t.students), "student_id", ["school_id", "nf", "nl", "run"])
+    comp = nodes.join(component_roots(links), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comp.join(sizes, "component").select(
         F.col("node").alias("student_id"), F.col("component").alias("cluster_id"), "cluster_size")
