@@ -4,8 +4,8 @@ Every round rewrites the links so that each node points to a smaller one it is
 connected to: first each node's larger neighbours are linked to its smallest
 neighbour, then its smaller ones are.  Components turn into stars around their
 smallest node in a number of rounds that grows with the logarithm of the longest
-chain, and the number of links never grows.  Each round is checkpointed into the
-session's checkpoint folder, so a lost executor costs at most one round.
+chain, and the number of links never grows.  Each round is stored in the
+session's shared folder, so a lost executor costs at most one round.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.session import shared_dir
+from cohortlens.session import stored
 
 
 def group_links(memberships: DataFrame, node: str, group: list[str]) -> DataFrame:
@@ -35,13 +35,12 @@ def component_roots(links: DataFrame) -> DataFrame:
     with a null end and from a node to itself say nothing and are left out, as are
     nodes without a link.
     """
-    shared_dir(links.sparkSession)
-    edges = links.where("a <> b").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    edges = stored(links.where("a <> b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while (now := _state(edges)) != before:
         before = now
-        edges = _to_lower_neighbours(_to_lowest_neighbour(edges)).checkpoint()
+        edges = stored(_to_lower_neighbours(_to_lowest_neighbour(edges)))
     roots = edges.select(F.col("b").alias("a")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         roots.select("a", "a"))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  Adaptive execution re-plans joins from
 # runtime sizes (broadcasting only sides that turn out small) and splits skewed
@@ -59,3 +60,16 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/cohortlens/{job}/{tag}"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as a table under the shared folder and read back.
+
+    Like a checkpoint it cuts the lineage, so that a lost executor costs no
+    recomputation; unlike one it lets the planner see the table's real size, on
+    which broadcast joins depend.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/cohortlens/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
