@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numbers import round_half_even
@@ -120,30 +120,27 @@ def boxplot_fences(counts: DataFrame, keys: Sequence[str], value: str, whisker:
     )
 
 
-def group_fences(counts: DataFrame, keys: Sequence[str], value: str, whisker: float = 1.5) -> DataFrame:
-    """One row per group: ``keys..., lower_fence, upper_fence``."""
-    fenced = boxplot_fences(counts, keys, value, whisker)
-    return fenced.groupBy(*keys).agg(F.first("lower_fence").alias("lower_fence"),
-                                     F.first("upper_fence").alias("upper_fence"))
+def differs(value: Column) -> Column:
+    """Whether a group's non-null values are not all the same (an aggregate)."""
+    return F.coalesce(F.min(value) < F.max(value), F.lit(False))
 
 
 def pairwise_correlation(df: DataFrame, variables: Sequence[str]) -> DataFrame:
     """Pearson r of every ordered pair of columns, long form ``(var_x, var_y, r)``.
 
     Each pair uses the rows where both values are present (pairwise complete).
-    ``regr_sxy / sqrt(regr_sxx * regr_syy)`` equals ``corr`` but yields null,
-    not an error, for constant columns and fewer than two rows.  One global
-    aggregate computes all pairs in a single pass.
+    r is null where either column is constant over those rows, which is read from
+    its smallest and largest value: sums of squares merged from several tasks
+    need not come out as zero.  One global aggregate computes all pairs.
     """
     exprs = []
     for i, x in enumerate(variables):
         for y in variables[i:]:
             xc, yc = F.col(x).cast("double"), F.col(y).cast("double")
-            if x == y:
-                r = F.when(F.regr_sxx(yc, xc) > 0, F.lit(1.0))
-            else:
-                r = F.try_divide(F.regr_sxy(yc, xc), F.sqrt(F.regr_sxx(yc, xc) * F.regr_syy(yc, xc)))
-            exprs.append(r.alias(f"{x}\u0001{y}"))
+            r = F.lit(1.0) if x == y else F.try_divide(
+                F.regr_sxy(yc, xc), F.sqrt(F.regr_sxx(yc, xc) * F.regr_syy(yc, xc)))
+            varies = differs(F.when(yc.isNotNull(), xc)) & differs(F.when(xc.isNotNull(), yc))
+            exprs.append(F.when(varies, r).alias(f"{x}\u0001{y}"))
     wide = df.agg(*exprs)
     rows = []
     for i, x in enumerate(variables):

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.dates import week_start
+from cohortlens.functions.dates import month_text, week_start
 from cohortlens.functions.numbers import ratio
 from cohortlens.operators.versions import current_versions
 from cohortlens.plans.sqltext import CURRENT_ATTENDANCE_CTE, STUDENT_ABSENCE_CTE
@@ -224,3 +224,21 @@ SELECT s.school_id, CAST(isodow(a.date) AS INTEGER) AS weekday, count(*) AS n_re
 FROM current_attendance a LEFT JOIN students s ON a.student_id = s.student_id
 WHERE a.date IS NOT NULL AND a.status IS NOT NULL
 GROUP BY s.school_id, isodow(a.date)"""
+
+
+@query
+def late_record_share_by_school(t: SchoolTables, days: int = 1) -> DataFrame:
+    """Per school and month, the share of attendance records that arrived more than ``days`` days after their date.
+
+    A record counts at its first arrival, so repeats and later corrections do not; it counts once for
+    every school stored for its student, and under a null school if the student is unknown.
+    """
+    first = t.attendance.groupBy("attendance_id").agg(
+        F.min(F.struct("recorded_at", "student_id", "date")).alias("r")).select("r.*").where("date is not null")
+    late = F.date_diff(F.to_date("recorded_at"), "date") > days
+    counts = first.groupBy("student_id", month_text("date").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(late).alias("late"))
+    schools = t.students.select("student_id", "school_id").distinct()
+    g = counts.join(schools, "student_id", "left").groupBy("school_id", "month").agg(
+        F.sum("n").alias("n_records"), F.sum("late").alias("n_late"))
+    return g.withColumn("late_share", F.col("n_late") / F.col("n_records"))

@@ -8,7 +8,9 @@ quartiles then see one entry per group and distinct score.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import functools
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import month_text
@@ -118,10 +120,39 @@ SCORE_SUMMARY_BY_SCHOOL_SQL = _summary_sql("school_name")
 
 
 @query
-def score_stat_points(t: SchoolTables) -> DataFrame:
-    """Unrounded q1, median, q3, min and max per (EL group, subject) in long form, mean alongside."""
-    summary = score_summary(t, "EL_flag", digits=None)
-    return stats.stat_points(summary, ["EL_flag", "subject"])
+def score_stat_points(t: SchoolTables, group: str = "EL_flag") -> DataFrame:
+    """Unrounded q1, median, q3, min and max per (group, subject) in long form, mean alongside.
+
+    ``group`` is ``EL_flag``, ``SPED_flag``, ``grade_level`` or ``school_name``.
+    """
+    summary = score_summary(t, group, digits=None)
+    return stats.stat_points(summary, [group, "subject"])
+
+
+SLIDE_GROUPS = ("EL_flag", "SPED_flag", "grade_level", "school_name")
+
+
+@query
+def slide_boxplot_data(t: SchoolTables) -> DataFrame:
+    """Box, whiskers, mean and display order behind the box plots by EL, SPED, grade and school.
+
+    One row per grouping, level and subject, nothing rounded; ``position`` orders the known
+    levels of a grouping, grades by number and others by code point.
+    """
+    parts = []
+    for group in SLIDE_GROUPS:
+        counts = score_counts(t, [group, "subject"])
+        box = stats.boxplot_stats(counts, [group, "subject"], "score")
+        ends = counts.groupBy(group, "subject").agg(
+            (F.sum(F.col("score").cast("long") * F.col("_w")) / F.sum("_w")).alias("mean"),
+            F.min("score").cast("double").alias("min"), F.max("score").cast("double").alias("max"))
+        place = F.when(F.col(group).isNotNull(), F.dense_rank().over(Window.orderBy(F.col(group).asc_nulls_last())))
+        levels = counts.select(group).distinct().select(group, place.alias("position"))    # one row per level
+        rows = joins.join_null_safe(joins.join_null_safe(box, ends, [group, "subject"]), levels, [group])
+        parts.append(rows.select(
+            F.lit(group).alias("grouping"), F.col(group).cast("string").alias("level"), "subject", "position", "n",
+            "mean", "min", "lower_whisker", "q1", "median", "q3", "upper_whisker", "max"))
+    return functools.reduce(DataFrame.union, parts)
 
 
 SCORE_STAT_POINTS_SQL = f"""
@@ -189,13 +220,12 @@ BOXPLOT_STATS_BY_SPED_SQL = _boxplot_stats_sql("SPED_flag")
 def boxplot_outliers(t: SchoolTables) -> DataFrame:
     """Results strictly outside the box-plot fences of their (subject, grade, EL) group."""
     keys = ["subject", "grade_level", "EL_flag"]
-    fences = stats.group_fences(score_counts(t, keys, strict_groups()), keys, "score")
+    fenced = stats.boxplot_fences(score_counts(t, keys, strict_groups()), keys, "score")
+    outside = fenced.where(~F.col("score").between(F.col("lower_fence"), F.col("upper_fence"))).select(*keys, "score")
     rows = joins.with_students(t.assessments.select("assessment_id", "student_id", "subject", "score"),
                                t.students.select("student_id", "grade_level", "ell_status"), "left")
     rows = rows.where(F.col("score").isNotNull()).withColumn("EL_flag", strict_groups()["EL_flag"])
-    j = joins.join_null_safe(rows, fences, keys)
-    out = j.where((F.col("score") < F.col("lower_fence")) | (F.col("score") > F.col("upper_fence")))
-    return out.select("assessment_id", "student_id", "subject", "grade_level", "EL_flag", "score")
+    return joins.join_null_safe(rows, outside, [*keys, "score"]).select("assessment_id", "student_id", "subject", "grade_level", "EL_flag", "score")
 
 
 BOXPLOT_OUTLIERS_SQL = _boxplot_sql("EL_flag") + """

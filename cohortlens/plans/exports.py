@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark import StorageLevel
 
 from cohortlens.functions.dates import month_text
 from cohortlens.operators.versions import current_versions
@@ -78,7 +77,9 @@ PRESENTATION_TABLES = {
     "att_school_summary": metrics.attendance_rates_by_school,
 }
 
-CSV_OPTIONS = {"header": "true", "nullValue": "NA"}
+# Text keeps its outer blanks.
+CSV_OPTIONS = {"header": "true", "nullValue": "NA", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
 
 
 @query
@@ -118,20 +119,22 @@ def dashboard_tables_export(t: SchoolTables, out_dir: str | None = None) -> Data
 
 
 @query
-def attendance_partitioned_export(t: SchoolTables, out_dir: str | None = None) -> DataFrame:
+def attendance_partitioned_export(t: SchoolTables, out_dir: str | None = None,
+                                  file_rows: int = 5_000_000) -> DataFrame:
     """Write current attendance versions partitioned by month, replacing only months present.
 
     Returns ``month, n_rows`` for each partition written, counted from the
     written files.  Months absent from this input keep their files.
     """
     out_dir = out_dir or job_dir(t.spark, "attendance_partitioned_export", t.source) + "/attendance"
-    cur = current_versions(t.attendance, "attendance_id", "recorded_at")
-    cur = cur.withColumn("month", month_text("date")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        overwrite_partitions(cur, out_dir, ["month"])
-        months = [r["month"] for r in cur.select("month").distinct().collect()]
-    finally:
-        cur.unpersist()
+    rows = t.attendance.count()
+    files = max(1, -(-rows // (12 * file_rows)))                       # tasks that share a month
+    cur = current_versions(t.attendance, "attendance_id", "recorded_at").withColumn("month", month_text("date"))
+    spread = cur.repartition("month", F.pmod(F.xxhash64("attendance_id"), F.lit(files)))
+    seen = Observation()
+    overwrite_partitions(spread.observe(seen, F.collect_set("month").alias("months"),
+                                        F.count_if(F.col("month").isNull()).alias("undated")), out_dir, ["month"])
+    months = [*seen.get["months"], *([None] if seen.get["undated"] else [])]
     written = t.spark.read.parquet(out_dir)
     present = [m for m in months if m is not None]
     cond = F.col("month").isin(*present) if present else F.lit(False)
@@ -147,7 +150,7 @@ SELECT strftime(date, '%Y-%m') AS month, count(*) AS n_rows FROM c GROUP BY 1"""
 
 
 @query
-def attendance_current_merge(t: SchoolTables, out_dir: str | None = None, buckets: int = 64) -> DataFrame:
+def attendance_current_merge(t: SchoolTables, out_dir: str | None = None, buckets: int | None = None) -> DataFrame:
     """Upsert the attendance feed into a current table keyed by attendance_id (latest wins)."""
     target = out_dir or job_dir(t.spark, "attendance_current_merge", t.source) + "/current"
     merge_latest(t.attendance, target, "attendance_id", "recorded_at", buckets)

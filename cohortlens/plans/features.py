@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators import stats
-from cohortlens.plans.enrichment import strict_labelled_results
 from cohortlens.plans.sqltext import ASSESSMENTS_ENRICHED_CTE
 from cohortlens.sources.tables import SchoolTables, query
 
@@ -41,21 +40,25 @@ WHERE student_id IS NOT NULL AND score IS NOT NULL AND subject IN ('English', 'M
 GROUP BY student_id"""
 
 
-def first_known(value: str, order: str = "assessment_id"):
-    """Value of the earliest row (by ``order``) whose value is not null; ties take the smaller."""
-    v = F.col(value)
-    return F.min(F.when(v.isNotNull(), F.struct(F.col(order).alias("o"), v.alias("v"))))["v"]
+def yes_no_code(column: str) -> Column:
+    """1 for a clear yes, 0 for a clear no, else null."""
+    low = F.lower(column)
+    return F.when(low == "yes", 1).when(low == "no", 0)
 
 
 @query
 def first_student_attributes(t: SchoolTables) -> DataFrame:
-    """Per student, the first known EL code, SPED code and grade across the results."""
-    rows = strict_labelled_results(t).where(F.col("student_id").isNotNull())
-    return rows.groupBy("student_id").agg(
-        first_known("EL_num").cast("int").alias("EL"),
-        first_known("SPED_num").cast("int").alias("SPED"),
-        first_known("grade_level").cast("int").alias("Grade"),
-    )
+    """Per student, the first known EL code, SPED code and grade across the results.
+
+    Every result of a student sees the same student rows, so the first known value is the
+    smallest one stored for the student; the results only say which students appear.
+    """
+    students = t.assessments.select("student_id").where(F.col("student_id").isNotNull()).distinct()
+    codes = t.students.groupBy("student_id").agg(
+        F.min(yes_no_code("ell_status")).cast("int").alias("EL"),
+        F.min(yes_no_code("special_ed_flag")).cast("int").alias("SPED"),
+        F.min("grade_level").cast("int").alias("Grade"))
+    return students.join(codes, "student_id", "left")
 
 
 FIRST_STUDENT_ATTRIBUTES_SQL = f"""

@@ -11,11 +11,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.functions.dates import month_text
 from cohortlens.functions.labels import EL_LABELS, is_valid_score, lenient_label
 from cohortlens.functions.numbers import ratio
 from cohortlens.operators import joins
 from cohortlens.operators.preagg import mean_from_sums, score_sums
 from cohortlens.operators.ranking import percent_rank_in_group
+from cohortlens.operators.stats import differs
 from cohortlens.operators.versions import current_versions
 from cohortlens.plans.attendance import current_attendance, student_absence
 from cohortlens.plans.sqltext import (
@@ -110,14 +112,15 @@ def score_absence_regression(t: SchoolTables) -> DataFrame:
     g = j.groupBy("subject").agg(
         F.count(F.lit(1)).alias("n_students"),
         F.regr_sxx(y, x).alias("sxx"), F.regr_syy(y, x).alias("syy"), F.regr_sxy(y, x).alias("sxy"),
-        F.regr_avgx(y, x).alias("mx"), F.regr_avgy(y, x).alias("my"))
-    ok = (F.col("n_students") >= 2) & (F.col("sxx") > 0)
+        F.regr_avgx(y, x).alias("mx"), F.regr_avgy(y, x).alias("my"),
+        differs(x).alias("ok"), differs(y).alias("scores_differ"))
+    ok = F.col("ok")
     slope = F.col("sxy") / F.col("sxx")
     return g.select(
         "subject", "n_students",
         F.when(ok, slope).alias("slope"),
         F.when(ok, F.col("my") - slope * F.col("mx")).alias("intercept"),
-        F.when(ok, F.try_divide(F.col("sxy") * F.col("sxy"), F.col("sxx") * F.col("syy"))).alias("r2"),
+        F.when(ok & F.col("scores_differ"), F.try_divide(F.col("sxy") * F.col("sxy"), F.col("sxx") * F.col("syy"))).alias("r2"),
     )
 
 
@@ -374,3 +377,26 @@ SELECT assessment_id, count(*) AS n_versions, arg_min_null(score, recorded_at) A
        max(recorded_at) AS final_recorded_at,
        arg_min_null(score, recorded_at) IS DISTINCT FROM arg_max_null(score, recorded_at) AS changed
 FROM v GROUP BY assessment_id HAVING count(*) > 1"""
+
+
+@query
+def subgroup_gap_trend(t: SchoolTables) -> DataFrame:
+    """Per subject and test month, mean valid scores of English learners and others, and their gap.
+
+    A student is a learner if any of the student's rows says yes, else not one if any says anything.
+    """
+    v = valid_current_scores(t, "student_id", "subject", "test_date").where("subject is not null and test_date is not null")
+    learner = t.students.where("ell_status is not null").groupBy("student_id").agg(
+        F.bool_or(F.lower("ell_status") == "yes").alias("el"))
+    sums = v.groupBy("student_id", "subject", month_text("test_date").alias("month")).agg(
+        F.sum("score").alias("s"), F.count(F.lit(1)).alias("n"))
+    el, total, n = F.col("el"), F.col("s"), F.col("n")
+
+    def of(group, value):
+        return F.sum(F.when(group, value).otherwise(0))
+
+    g = sums.join(learner, "student_id").groupBy("subject", "month").agg(
+        of(el, n).alias("n_el"), of(~el, n).alias("n_non_el"),
+        F.try_divide(of(el, total), of(el, n)).alias("el_mean"),
+        F.try_divide(of(~el, total), of(~el, n)).alias("non_el_mean"))
+    return g.withColumn("gap", F.col("el_mean") - F.col("non_el_mean"))

@@ -2,43 +2,62 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.session import job_dir
+from cohortlens.session import job_dir, stored
 from cohortlens.sinks.merge import path_exists, overwrite_partitions
 from cohortlens.sources import uploads
 from cohortlens.sources.tables import SchoolTables, query
 
 
+LOAD = "load"
+
+
 def ingest_uploads(lines: DataFrame, out_dir: str) -> DataFrame:
     """Append loaded lines to typed tables, quarantine rejected lines, skip loaded files.
 
-    Typed rows and rejects are partitioned by source file and written with
-    dynamic partition overwrite, so a retried run rewrites the same files'
-    partitions instead of duplicating them.  A register of loaded file names
-    makes a rerun skip files that were already loaded.  Returns the per-file
-    line counts of the whole input.
+    Files not seen before form one load.  Its list of files is written first, then its
+    rows under its number in each table, then a mark that it is done.  A run that finds a
+    load without the mark repeats it with the same files and replaces what it had
+    written, whatever files have arrived since.  Returns the per-file line counts of the
+    whole input.
     """
     spark = lines.sparkSession
-    register = f"{out_dir}/_loaded_files"
+    register, done = f"{out_dir}/_files", f"{out_dir}/_done"
     classified = uploads.classify(lines)
-    pending = classified
-    if path_exists(spark, register):
-        pending = classified.join(spark.read.parquet(register), "file_name", "left_anti")
-    pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for target in uploads.TARGET_SCHEMAS:
-            overwrite_partitions(uploads.typed_rows(pending, target), f"{out_dir}/{target}", ["file_name"])
-        rejects = pending.where(F.col("status") == "rejected").select("file_name", "line_no", "line", "reason")
-        overwrite_partitions(rejects, f"{out_dir}/quarantine", ["file_name"])
-        pending.select("file_name").distinct().write.mode("append").parquet(register)
-    finally:
-        pending.unpersist()
+    files = classified.select("file_name").distinct()
+    started = _loads(spark, register)
+    if started:
+        files = files.join(spark.read.parquet(register), "file_name", "left_anti")
+    files = stored(files)
+    open_loads = started - _loads(spark, done)
+    if not files.isEmpty():
+        new = max(started, default=0) + 1
+        overwrite_partitions(files.withColumn(LOAD, F.lit(new)), register, [LOAD])
+        open_loads.add(new)
+    for load in sorted(open_loads):
+        own = spark.read.parquet(register).where(F.col(LOAD) == load).select("file_name")
+        _write_load(stored(classified.join(own, "file_name", "left_semi")), load, out_dir)
+        overwrite_partitions(spark.range(1).withColumn(LOAD, F.lit(load)), done, [LOAD])
     return uploads.file_summary(classified)
 
 
+def _loads(spark: SparkSession, path: str) -> set[int]:
+    """Numbers of the loads listed in a register, one row each after aggregation."""
+    if not path_exists(spark, path):
+        return set()
+    return {r[LOAD] for r in spark.read.parquet(path).select(LOAD).distinct().collect()}
+
+
+def _write_load(rows: DataFrame, load: int, out_dir: str) -> None:
+    number = F.lit(load).alias(LOAD)
+    for target in uploads.TARGET_SCHEMAS:
+        overwrite_partitions(uploads.typed_rows(rows, target).select("*", number), f"{out_dir}/{target}", [LOAD])
+    rejects = rows.where(F.col("status") == "rejected").select("file_name", "line_no", "line", "reason", number)
+    overwrite_partitions(rejects, f"{out_dir}/quarantine", [LOAD])
+
+
 @query
 def csv_upload_ingest(t: SchoolTables, out_dir: str | None = None) -> DataFrame:
     """Parse uploaded CSV lines into typed students, attendance and assessments rows."""

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators.versions import current_versions
-from cohortlens.session import shared_dir
+from cohortlens.session import stored
 
-BUCKET = "_bucket"
+BUCKETS = ("_buckets", "_bucket")        # how many buckets the target has, and a row's own
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -32,35 +32,41 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
        .partitionBy(*partition_by).parquet(path))
 
 
-def merge_latest(batch: DataFrame, target: str, key: str, order: str, buckets: int = 64) -> DataFrame:
+def merge_latest(batch: DataFrame, target: str, key: str, order: str, buckets: int | None = None,
+                 bucket_rows: int = 5_000_000, file_rows: int = 1_000_000) -> DataFrame:
     """Upsert ``batch`` into the Parquet folder ``target``: the greatest ``order`` per key wins.
 
-    Only the buckets present in the batch are read and rewritten.  The newest
-    row per key is picked first (each map task keeps only its newest row of a
-    key before the shuffle, so a key with many copies or versions cannot
-    flood one task); the surviving rows, one per key, are then spread by
-    bucket so every bucket is written by one task as one file.  When
-    the target already exists the merged rows are checkpointed to the
-    session's checkpoint folder first, so the rewrite never reads the files
-    it replaces.  Returns the merged rows of the touched buckets (with their
-    bucket column) for callers that maintain outputs derived from the target.
+    Only the buckets present in the batch are read and rewritten.  The first batch fixes the
+    number of buckets, by ``buckets`` or one per ``bucket_rows`` rows; it is part of the
+    target's folder names, and later batches follow it whatever they ask for.  A bucket
+    is written by as many tasks as its rows need, about ``file_rows`` each, so the work
+    spreads however far the table outgrows its buckets.
+
+    The newest row per key is picked first (each map task keeps only its newest row of a
+    key before the shuffle).  When the target already exists the merged rows are stored
+    first, so the rewrite never reads the files it replaces.  Returns the merged rows of
+    the touched buckets with the columns ``BUCKETS`` for outputs derived from the target.
     """
     spark = batch.sparkSession
     cols = batch.columns
-    incoming = batch.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
     existed = path_exists(spark, target)
     if existed:
-        touched = incoming.select(BUCKET).distinct()
-        current = spark.read.parquet(target).join(touched, BUCKET, "left_semi").select(*cols, BUCKET)
-        incoming = incoming.unionByName(current)
-    merged = current_versions(incoming, key, order).repartition(buckets, BUCKET)
+        buckets = spark.read.parquet(target).select(BUCKETS[0]).first()[0]
+    elif buckets is None:
+        buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-batch.count() // bucket_rows))
+    number = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    incoming = batch.withColumns({BUCKETS[0]: F.lit(buckets), BUCKETS[1]: number})
     if existed:
-        shared_dir(spark)
-        merged = merged.checkpoint()
-    overwrite_partitions(merged, target, [BUCKET])
+        touched = incoming.select(BUCKETS[1]).distinct()
+        current = spark.read.parquet(target).join(touched, BUCKETS[1], "left_semi").select(*cols, *BUCKETS)
+        incoming = incoming.unionByName(current)
+    merged = current_versions(incoming, key, order)
     if existed:
-        return merged
-    return spark.read.parquet(target)
+        merged = stored(merged)
+    files = max(1, -(-incoming.count() // (buckets * file_rows)))
+    spread = merged.repartition(buckets * files, *BUCKETS, F.pmod(F.xxhash64(F.lit(1), key), F.lit(files)))
+    overwrite_partitions(spread, target, list(BUCKETS))
+    return merged if existed else spark.read.parquet(target)
 
 
 def read_merged(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:

@@ -7,19 +7,29 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.schemas import SCHEMAS
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read header CSV files of table ``name`` with its declared schema.
+# Exact text: outer blanks stay, quotes are doubled, and null differs from an empty value.
+CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "nullValue": "\\N",
+               "emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-    Nothing is inferred; a value that does not fit its column becomes null
-    (``PERMISSIVE`` mode) so that the quality checks can report it.
+
+def read_csv_table(spark: SparkSession, path: str, name: str, **options: str) -> DataFrame:
+    """Read header CSV files of table ``name`` with its declared types.
+
+    Columns are found by their header name, in any order; files without one of the
+    table's columns are refused.  A value that does not fit its column becomes null, so that the
+    quality checks can report it.  ``options`` add to ``CSV_OPTIONS``, such as ``multiLine`` for
+    values with line breaks.
     """
-    return (spark.read.schema(SCHEMAS[name]).option("header", "true").option("mode", "PERMISSIVE")
-            .option("encoding", "UTF-8").csv(path))
+    text = spark.read.options(**(CSV_OPTIONS | options)).csv(path)
+    missing = [f.name for f in SCHEMAS[name].fields if f.name not in text.columns]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)} of {name}")
+    return text.select([text[f.name].try_cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
 
 
-def read_csv_tables(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
+def read_csv_tables(spark: SparkSession, paths: dict[str, str], **options: str) -> dict[str, DataFrame]:
     """Name-to-table map of CSV tables, one folder or glob per table."""
-    return {name: read_csv_table(spark, path, name) for name, path in paths.items()}
+    return {name: read_csv_table(spark, path, name, **options) for name, path in paths.items()}
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column: str,

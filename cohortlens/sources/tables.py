@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import contextlib
 import functools
+import uuid
 from collections.abc import Callable, Iterator
 
 from pyspark import StorageLevel
@@ -37,6 +38,7 @@ class SchoolTables:
                  frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
+        self.source = root or f"in-memory-{uuid.uuid4().hex}"        # outputs of different tables never mix
         self._frames = dict(frames or {})
         self._shared: dict[str, DataFrame] = {}
         self._keep = False
@@ -50,10 +52,6 @@ class SchoolTables:
         """Tables given as DataFrames, conformed to the declared schemas."""
         return cls(spark, frames={name: conform(df, name) for name, df in frames.items()})
 
-    @property
-    def source(self) -> str:
-        return self.root or "in-memory"
-
     def get(self, name: str) -> DataFrame:
         if name not in self._frames:
             if self.root is None:

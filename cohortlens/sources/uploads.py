@@ -22,8 +22,8 @@ TARGET_SCHEMAS = {
     "assessments": UPLOAD_ASSESSMENTS,
 }
 BOM = "\ufeff"
-INTEGER_TEXT = r"^-?[0-9]+$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INTEGER_TEXT = r"\A-?[0-9]+\z"
+DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _strip_cr(line: Column) -> Column:

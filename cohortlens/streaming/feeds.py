@@ -24,15 +24,20 @@ BATCH = "_batch"
 
 
 def stream_source(spark: SparkSession, path: str, schema: StructType,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None, max_bytes: int = 4 << 30) -> DataFrame:
     """A streaming read of Parquet files with a declared schema.
 
+    A batch takes about ``max_bytes`` of files, or ``max_files_per_trigger`` files if
+    given, so a long backlog runs as many batches of bounded size.
+
     ``path`` may be a folder that receives new files or a single file; a
     single file is read through a glob that matches only that file.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     if path.endswith(".parquet"):
         folder, _, name = path.rpartition("/")
         path = f"{folder}/{{{name}}}"

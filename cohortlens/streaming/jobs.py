@@ -15,7 +15,7 @@ from cohortlens.functions.dates import MICROS_PER_DAY, day_start_micros
 from cohortlens.functions.labels import is_valid_score
 from cohortlens.schemas import ASSESSMENT_COLUMNS, ASSESSMENTS, ATTENDANCE, ATTENDANCE_COLUMNS
 from cohortlens.session import job_dir, shared_dir
-from cohortlens.sinks.merge import BUCKET, merge_latest, overwrite_partitions, path_exists
+from cohortlens.sinks.merge import BUCKETS, merge_latest, overwrite_partitions, path_exists
 from cohortlens.sources.tables import table_path
 from cohortlens.streaming.feeds import BATCH, land_new_rows, landed, run_batches, stream_source
 
@@ -138,7 +138,7 @@ def invalid_reason():
 
 
 def validate_assessments(spark: SparkSession, source: str, out_dir: str,
-                         max_files_per_trigger: int | None = None, buckets: int = 64) -> tuple[DataFrame, DataFrame]:
+                         max_files_per_trigger: int | None = None, buckets: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Stream results, keep the current version of each, split valid from quarantined.
 
     Each batch is merged into a current table bucketed by assessment_id (the
@@ -155,7 +155,7 @@ def validate_assessments(spark: SparkSession, source: str, out_dir: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         merged = merge_latest(batch.select(*ASSESSMENT_COLUMNS), current, "assessment_id", "recorded_at",
                               buckets)
-        overwrite_partitions(merged.withColumn("reason", invalid_reason()), checked_path, [BUCKET])
+        overwrite_partitions(merged.withColumn("reason", invalid_reason()), checked_path, list(BUCKETS))
 
     stream = stream_source(spark, source, ASSESSMENTS, max_files_per_trigger)
     run_batches(stream, handle, f"{out_dir}/_checkpoint", "assessment_validation")

@@ -96,14 +96,14 @@ def test_score_bins_are_right_closed(spark):
     assert got == [None, "0-50", "0-50", "51-60", "51-60", "91-100", None]
 
 
-def test_first_known_skips_nulls_in_key_order(spark):
-    df = spark.createDataFrame([(1, 1, None), (1, 2, 7), (1, 3, 8)], "student_id int, assessment_id int, v int")
-    assert df.groupBy("student_id").agg(features.first_known("v").alias("x")).collect()[0].x == 7
-
-
-def test_first_known_ties_take_smaller_value(spark):
-    df = spark.createDataFrame([(1, 5, 1), (1, 5, 0), (1, 6, None)], "student_id int, assessment_id int, v int")
-    assert df.groupBy("student_id").agg(features.first_known("v").alias("x")).collect()[0].x == 0
+def test_first_attributes_skip_nulls_and_take_the_smaller(spark):
+    t = tables(spark, students=[{"student_id": 1, "ell_status": None, "grade_level": 10},
+                                {"student_id": 1, "ell_status": "YES", "special_ed_flag": "Yes", "grade_level": 9},
+                                {"student_id": 1, "special_ed_flag": "no"}, {"student_id": 3, "grade_level": 9}],
+               assessments=[{"assessment_id": 1, "student_id": 1}, {"assessment_id": 2, "student_id": 2},
+                            {"assessment_id": 3}, {"assessment_id": 4, "student_id": 1}])
+    got = {r.student_id: (r.EL, r.SPED, r.Grade) for r in features.first_student_attributes.on_tables(t).collect()}
+    assert got == {1: (1, 0, 9), 2: (None, None, None)}
 
 
 def test_correlation_is_pairwise_complete(spark):

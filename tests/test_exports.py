@@ -3,6 +3,7 @@
 import glob
 
 from cohortlens.plans import exports, quality
+from cohortlens.sinks.datasets import newest_run
 from cohortlens.sources.tables import SchoolTables
 
 
@@ -12,7 +13,7 @@ def test_presentation_csv_has_header_and_na(spark, data_dir, tmp_path):
     first = {r.name: r.n_rows for r in exports.presentation_summary_export.on_tables(t, out_dir=out).collect()}
     again = {r.name: r.n_rows for r in exports.presentation_summary_export.on_tables(t, out_dir=out).collect()}
     assert first == again and len(first) == 8
-    files = glob.glob(f"{out}/el_summary/*.csv")
+    files = glob.glob(f"{newest_run(spark, out)}/el_summary/*.csv".removeprefix("file:"))
     assert len(files) == 1
     lines = open(files[0], encoding="utf-8").read().splitlines()
     assert lines[0] == "EL_flag,subject,n,mean,median,q1,q3,min,max"
@@ -26,7 +27,7 @@ def test_workbook_manifest_counts_written_rows(spark, data_dir, tmp_path):
     manifest = {r.name: (r.n_rows, r.n_columns) for r in exports.workbook_report_export.on_tables(t, out_dir=out).collect()}
     assert manifest["Students"] == (t.students.count(), 8)
     assert manifest["Assessment_Merged"][1] == 17
-    assert spark.read.parquet(f"{out}/Attendance_Merged").count() == manifest["Attendance_Merged"][0]
+    assert spark.read.parquet(f"{newest_run(spark, out)}/Attendance_Merged").count() == manifest["Attendance_Merged"][0]
 
 
 def test_quality_report_keeps_offending_rows(spark, data_dir, tmp_path):
@@ -34,5 +35,5 @@ def test_quality_report_keeps_offending_rows(spark, data_dir, tmp_path):
     out = str(tmp_path / "q")
     report = {r.check_name: r.n_found for r in quality.run_checks(t, out).collect()}
     assert len(report) == 5
-    assert spark.read.parquet(f"{out}/invalid_scores").count() == report["invalid_scores"] > 0
+    assert spark.read.parquet(f"{newest_run(spark, out)}/invalid_scores").count() == report["invalid_scores"] > 0
     assert t.assessments.count() == spark.read.parquet(f"{data_dir}/odd/assessments.parquet").count()

@@ -38,3 +38,14 @@ def test_partitioned_export_replaces_only_present_months(spark, data_dir, tmp_pa
     assert set(again) == {m for m in first if m and m.endswith("-09")}
     stored = {r.month: r["count"] for r in spark.read.parquet(out).groupBy("month").count().collect()}
     assert stored == first
+
+
+def test_a_changed_bucket_count_duplicates_nothing(spark, data_dir, tmp_path):
+    rows = spark.read.parquet(f"{data_dir}/odd/attendance.parquet")
+    target = str(tmp_path / "rebucketed")
+    merge_latest(rows, target, "attendance_id", "recorded_at", buckets=8)
+    merge_latest(rows.where("attendance_id % 3 = 0"), target, "attendance_id", "recorded_at", buckets=16, file_rows=100)
+    merged = spark.read.parquet(target)
+    assert merged.count() == merged.select("attendance_id").distinct().count() == \
+        rows.select("attendance_id").distinct().count()
+    assert merged.select("_bucket").distinct().count() == 8

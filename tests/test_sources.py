@@ -1,5 +1,6 @@
 """Readers: declared schemas for Parquet and header CSV (CSV rows are made up for the tests)."""
 
+import pytest
 from cohortlens.schemas import SCHEMAS
 from cohortlens.sources.files import read_csv_table
 from cohortlens.sources.tables import SchoolTables
@@ -25,3 +26,13 @@ def test_tables_read_whole_with_declared_types(spark, data_dir):
         assert [f.name for f in df.schema.fields] == schema.fieldNames()
         assert all(f.nullable for f in df.schema.fields)
     assert t.get("students") is t.students
+
+
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    from cohortlens.sources.files import read_csv_table
+    (tmp_path / "s.csv").write_text('district,school_id,school_name\nN,5," Oak ""x"" "\n\\N,x,""\n', encoding="utf-8")
+    got = read_csv_table(spark, str(tmp_path / "s.csv"), "schools").collect()
+    assert [tuple(r) for r in got] == [(5, ' Oak "x" ', "N"), (None, "", None)]
+    (tmp_path / "bad.csv").write_text("id,school_name,district\n1,a,b\n")
+    with pytest.raises(ValueError, match="school_id"):
+        read_csv_table(spark, str(tmp_path / "bad.csv"), "schools")

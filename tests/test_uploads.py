@@ -60,3 +60,29 @@ def test_typed_rows_and_rerun(spark, tmp_path):
     assert quarantine.count() == 6
     reasons = {r.reason for r in quarantine.collect()}
     assert reasons == {"field count", "bad student_id", "bad grade_level", "bad date", "unknown header"}
+
+
+def test_line_break_at_the_end_is_no_number(spark):
+    rows = lines(spark, {"a.csv": [ATT_HEADER, "1,2\r,2025-09-01,x", "1,2,2025-09-01\r,x", "1,2,2025-09-01,x"]})
+    assert [r.n_loaded for r in uploads.file_summary(uploads.classify(rows)).collect()] == [1]
+
+
+def test_a_stopped_load_is_repeated_with_its_own_files(spark, tmp_path, monkeypatch):
+    from cohortlens.plans import uploads as jobs
+    out, write = str(tmp_path / "stopped"), jobs._write_load
+
+    def stop_late(*args):
+        write(*args)
+        raise RuntimeError("stopped")
+
+    first = {"students_a.csv": FILES["students_a.csv"]}
+    monkeypatch.setattr(jobs, "_write_load", stop_late)
+    try:
+        ingest_uploads(lines(spark, first), out)
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(jobs, "_write_load", write)
+    for _ in range(2):
+        ingest_uploads(lines(spark, FILES), out)
+    assert spark.read.parquet(f"{out}/students").count() == 3
+    assert spark.read.parquet(f"{out}/attendance").count() == 2
