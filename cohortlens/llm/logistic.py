@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.llm.text import slices
+
 BITS = 18
 
 
@@ -61,12 +63,15 @@ def fit(examples: DataFrame, features: Features, epochs: int = 3, shards: int =
 
     def run(table):
         table = table.sort_by([("mix", "ascending"), ("key", "ascending"), ("text", "ascending")])
-        at, values, starts = features(table.column("text").combine_chunks())
+        learnt = []
+        for batch in slices(table.combine_chunks().to_batches(), "text", 1 << 20):
+            at, values, starts = features(batch.column("text"))
+            learnt.append((at.astype(np.int32), values.astype(np.float32), starts, batch.column("label").to_pylist()))
         leader = Leader()
-        labels = table.column("label").to_pylist()
         for _ in range(epochs):
-            for label, lo, hi in zip(labels, starts, starts[1:]):
-                leader.learn(at[lo:hi], values[lo:hi], label, weight[label])
+            for at, values, starts, labels in learnt:
+                for label, lo, hi in zip(labels, starts, starts[1:]):
+                    leader.learn(at[lo:hi], values[lo:hi], label, weight[label])
         return pa.table({"weights": pa.array([leader.weights().astype("<f4").tobytes()], pa.binary())})
 
     mixed = rows.withColumn("mix", F.xxhash64("key", "text", F.lit(7)))

@@ -69,7 +69,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray, text_col: str = "text",
     schema = docs.select(*[F.col(f"`{f.name}`") for f in fields]).withColumn(name, F.lit(0.0)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text_col):
+        for batch in slices(batches, text_col, 1 << 20):
             found = logistic.scores(model.value, word_features(batch.column(text_col)))
             yield pa.RecordBatch.from_arrays([*[batch.column(f.name) for f in fields], pa.array(found)],
                                              schema.names)
