@@ -67,7 +67,7 @@ def train_language(docs: DataFrame, most_rows: int = 20_000, most_terms: int = 6
     known = known.where(F.pmod("mix", F.lit(1 << 30)) < int(share * (1 << 30)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 1 << 20):
             langs = batch.column("lang").dictionary_encode()
             of_text = langs.indices.to_numpy(zero_copy_only=False)
             for number, lang in enumerate(langs.dictionary.to_pylist()):
@@ -144,7 +144,7 @@ def detect_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id
     kind = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 2 << 20):
             lang, score = predict(shared.value, batch.column("text")) if shared.value.languages else \
                 ([UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows))
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(lang, pa.string()), pa.array(score)],

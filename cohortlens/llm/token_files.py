@@ -41,7 +41,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(tokenizer_file)
         file, before = TaskContext.get().partitionId(), 0
-        for batch in slices(batches, "text", 16 << 20):
+        for batch in slices(batches, "text", 8 << 20):
             ids, counts = encoder.encode(batch.column("text"), end_id)
             words, offsets, escapes = simple8b.encode(ids)
             yield pa.RecordBatch.from_arrays(
@@ -85,7 +85,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                          pa.binary(), len(counts), [None, cuts.buffers()[1], pa.py_buffer(ids)])],
                     ["doc_id", "start", "n_tokens", "ids"])
 
-    return rows.join(bases, "file").mapInArrow(run, f"doc_id {kind}, start long, n_tokens long, ids binary")
+    # The bases are a dozen bytes per file of many megabytes, so they fit anywhere the files are listed.
+    return rows.join(F.broadcast(bases), "file").mapInArrow(run, f"doc_id {kind}, start long, n_tokens long, ids binary")
 
 
 class Encoder:
