@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.dates import month_text, week_start
+from cohortlens.functions.dates import month_text, utc_date, week_start
 from cohortlens.functions.numbers import ratio
 from cohortlens.operators.versions import current_versions
 from cohortlens.plans.sqltext import CURRENT_ATTENDANCE_CTE, STUDENT_ABSENCE_CTE
@@ -235,7 +235,7 @@ def late_record_share_by_school(t: SchoolTables, days: int = 1) -> DataFrame:
     """
     first = t.attendance.groupBy("attendance_id").agg(
         F.min(F.struct("recorded_at", "student_id", "date")).alias("r")).select("r.*").where("date is not null")
-    late = F.date_diff(F.to_date("recorded_at"), "date") > days
+    late = F.date_diff(utc_date("recorded_at"), "date") > days
     counts = first.groupBy("student_id", month_text("date").alias("month")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(late).alias("late"))
     schools = t.students.select("student_id", "school_id").distinct()

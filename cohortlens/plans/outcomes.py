@@ -379,15 +379,16 @@ SELECT assessment_id, count(*) AS n_versions, arg_min_null(score, recorded_at) A
 FROM v GROUP BY assessment_id HAVING count(*) > 1"""
 
 
+def english_learners(students: DataFrame) -> DataFrame:
+    """``(student_id, el)``: true if any of a student's rows says yes, else false if any says anything."""
+    return students.where("ell_status is not null").groupBy("student_id").agg(
+        F.bool_or(F.lower("ell_status") == "yes").alias("el"))
+
+
 @query
 def subgroup_gap_trend(t: SchoolTables) -> DataFrame:
-    """Per subject and test month, mean valid scores of English learners and others, and their gap.
-
-    A student is a learner if any of the student's rows says yes, else not one if any says anything.
-    """
+    """Per subject and test month, mean valid scores of English learners and others, and their gap."""
     v = valid_current_scores(t, "student_id", "subject", "test_date").where("subject is not null and test_date is not null")
-    learner = t.students.where("ell_status is not null").groupBy("student_id").agg(
-        F.bool_or(F.lower("ell_status") == "yes").alias("el"))
     sums = v.groupBy("student_id", "subject", month_text("test_date").alias("month")).agg(
         F.sum("score").alias("s"), F.count(F.lit(1)).alias("n"))
     el, total, n = F.col("el"), F.col("s"), F.col("n")
@@ -395,7 +396,7 @@ def subgroup_gap_trend(t: SchoolTables) -> DataFrame:
     def of(group, value):
         return F.sum(F.when(group, value).otherwise(0))
 
-    g = sums.join(learner, "student_id").groupBy("subject", "month").agg(
+    g = sums.join(english_learners(t.students), "student_id").groupBy("subject", "month").agg(
         of(el, n).alias("n_el"), of(~el, n).alias("n_non_el"),
         F.try_divide(of(el, total), of(el, n)).alias("el_mean"),
         F.try_divide(of(~el, total), of(~el, n)).alias("non_el_mean"))
