@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from cohortlens.session import stored
 
 BLOCK = 32
-# Copies of up to this many documents (some tens of MB) go to every executor, so that texts stay where they are;
-# beyond it the texts are shuffled to them.
-MOST_SHIPPED = 500_000
 
 
 def source_targets(sources: DataFrame, most: float = 3.0) -> DataFrame:
@@ -90,14 +87,12 @@ def mix_documents(docs: DataFrame, sized: DataFrame, targets: DataFrame, id_col:
     """``docs`` with every row repeated, or left out, as ``mix`` says.
 
     ``sized`` holds ``(id, source, size)`` of the rows.  Rows that share id and source are repeated alike,
-    as often as the first of them in the order of size.
+    as often as the first of them in the order of size.  Texts are shuffled once and never sorted.
     """
     copies = mix(sized, targets, seed).groupBy("id", "source").agg(F.min_by("copies", "size").alias("_copies"))
     copies = stored(copies.where("_copies > 0").select(F.col("id").alias("_id"), F.col("source").alias("_source"), "_copies"))
-    if copies.count() <= MOST_SHIPPED:
-        copies = F.broadcast(copies)
     same = docs[id_col].eqNullSafe(F.col("_id")) & docs[source_col].eqNullSafe(F.col("_source"))
-    return docs.join(copies, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    return docs.join(copies.hint("shuffle_hash"), same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 
 def _settle(items: str, seed: int) -> Column:

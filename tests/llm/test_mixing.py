@@ -2,10 +2,7 @@
 
 from collections import defaultdict
 
-import pytest
-
-from cohortlens.llm import mixing
-from cohortlens.llm.mixing import mix, ranked, source_targets
+from cohortlens.llm.mixing import mix, mix_documents, ranked, source_targets
 
 
 def test_targets_share_the_excess(spark):
@@ -52,12 +49,10 @@ def test_empty_table(spark):
     assert mix(none, source_targets(none.selectExpr("source", "size", "1 as weight"))).collect() == []
 
 
-@pytest.mark.parametrize("most_shipped", [0, 500_000])
-def test_documents_are_repeated(spark, monkeypatch, most_shipped):
-    monkeypatch.setattr(mixing, "MOST_SHIPPED", most_shipped)
+def test_documents_are_repeated(spark):
     docs = spark.createDataFrame([(1, "a", "x"), (2, "b", None), (None, "c", "x")], "doc_id long, text string, source string")
     sized = docs.selectExpr("doc_id as id", "source", "10 as size")
     targets = spark.createDataFrame([("x", 20, 60.0), (None, 10, 20.0)], "source string, size long, target double")
-    got = mixing.mix_documents(docs, sized, targets)
+    got = mix_documents(docs, sized, targets)
     assert got.columns == docs.columns
     assert sorted(r["text"] for r in got.collect()) == list("aaabbccc")
