@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+
+from cohortlens.llm import decontamination
 from cohortlens.llm.decontamination import contained_items, without_items
 
 
@@ -10,7 +13,9 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
 
 
-def test_matches_brute_force(spark):
+@pytest.mark.parametrize("most_shipped", [0, decontamination.MOST_SHIPPED])
+def test_matches_brute_force(spark, monkeypatch, most_shipped):
+    monkeypatch.setattr(decontamination, "MOST_SHIPPED", most_shipped)
     rng = random.Random(2)
     text = lambda n: " ".join(f"W{rng.randrange(3000)}" for _ in range(n))
     items = [(i, text(rng.choice([5, 6, 9, 20, 60]))) for i in range(40)] + [(90, "too short"), (91, None), (None, text(9))]
