@@ -8,13 +8,16 @@ Random fingerprints lie about 32 bits from any vantage point, so a tree over all
 of them would prune little.  Its top level therefore uses a tighter bound: the 64
 bits are cut into blocks, and two fingerprints within ``max_bits`` agree at
 distance zero on some choice of all but ``max_bits`` blocks.  Each choice deals the
-fingerprints into shards of equal block values.  A shard that is still large
-(a dense group of near copies) is split by its fingerprints' distance from a
-vantage point: all within ``max_bits`` of it are linked to it at once, the others go
-to rings, and by the triangle inequality only fingerprints near a ring's edge also
-visit the next ring.  Inside a shard only fingerprints whose distances from its
-vantage point differ by at most ``max_bits`` are compared.  Every link within a shard
-is found; a shard reports one link per fingerprint instead of all pairs.
+fingerprints into shards of equal block values.  Inside a
+shard only fingerprints whose distances from a vantage point differ by at most
+``max_bits`` are compared; a shard reports one link per fingerprint instead of all pairs.
+
+A shard that is still large holds dense groups of near copies.  Comparing random samples
+of it joins nearly all of a group, and from then on only links between different
+components matter: the fingerprints outside the shard's largest component look for
+others.  They search a vantage-point tree in which every fingerprint is stored in one
+part only, visit the parts that the triangle inequality allows, and leave those that
+hold nothing but their own component.  Every link that joins two components is found.
 """
 
 from __future__ import annotations
@@ -105,21 +108,18 @@ def fingerprint_links(prints: DataFrame, max_bits: int, shard_rows: int = 4096)
     """
     total = prints.count()
     shards = stored(_by_equal_blocks(prints, block_choices(total, max_bits, shard_rows / 8)))
-    links = None
-    while True:
-        large = shards.groupBy("shard").agg(
-            F.count(F.lit(1)).alias("n"), F.min(F.struct("fingerprint", "first")).alias("vantage"))
-        large = stored(large.where(F.col("n") > shard_rows).select("shard", "vantage"))
-        small = shards.join(large, "shard", "left_anti")
-        found = _close_in_shards(small, max_bits, total)
-        links = found if links is None else links.union(found)
-        if large.isEmpty():
-            return links
-        seen = stored(shards.join(large, "shard").withColumn(
-            "far", F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("vantage.fingerprint")))))
-        links = links.union(seen.where(F.col("far").between(1, max_bits)).select(
-            F.col("first").alias("a"), F.col("vantage.first").alias("b")))
-        shards = stored(_rings(seen, max_bits))
+    large = stored(shards.groupBy("shard").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > shard_rows))
+    links = _close_in_shards(shards.join(large, "shard", "left_anti"), max_bits, total)
+    if large.isEmpty():
+        return links
+    dense = stored(shards.join(large, "shard"))
+    known = stored(component_roots(_close_in_shards(_samples(dense, shard_rows / 4), max_bits, total)))
+    members = stored(dense.join(known.withColumnRenamed("node", "first"), "first", "left").select(
+        "shard", "fingerprint", F.coalesce("component", "first").alias("root")))
+    links = links.union(known.select("node", "component"))
+    for found in _links_between(members, max_bits, shard_rows):
+        links = links.union(found)
+    return links
 
 
 def block_choices(total: int, max_bits: int, shard_rows: float) -> list[int]:
@@ -144,19 +144,73 @@ def _by_equal_blocks(prints: DataFrame, masks: list[int]) -> DataFrame:
     return prints.select(F.explode(keys).alias("shard"), "fingerprint", "first")
 
 
-def _rings(seen: DataFrame, max_bits: int) -> DataFrame:
-    """Deal the fingerprints of large shards to rings around the vantage point.
+def _samples(dense: DataFrame, size: float) -> DataFrame:
+    """Each large shard dealt at random, twice, to shards of about ``size`` fingerprints."""
+    keys = [F.xxhash64("shard", F.lit(i), F.pmod(F.xxhash64(F.lit(i), "fingerprint"), F.ceil(F.col("n") / size)))
+            for i in range(2)]
+    return dense.select(F.explode(F.array(*keys)).alias("shard"), "fingerprint", "first")
 
-    Ring r holds distances from r * width, where width = max_bits + 1, so a close pair
-    lies in one ring or in neighbouring ones.  The innermost ring is already linked to the
-    vantage point and only visits the next.
+
+def _links_between(members: DataFrame, max_bits: int, shard_rows: int) -> Iterator[DataFrame]:
+    """Links between the roots of different components that are close within a shard.
+
+    ``members`` holds ``(shard, fingerprint, root)``.  Of two components in a shard at least one is
+    not its largest, so only the fingerprints of those search.
+    """
+    sizes = members.groupBy("shard", "root").agg(F.count(F.lit(1)).alias("n"))
+    main = stored(sizes.groupBy("shard").agg(F.max_by("root", F.struct("n", "root")).alias("main")))
+    asking = stored(members.join(main, "shard").where("root <> main").select("shard", "fingerprint", "root"))
+    level = 0
+    while not asking.isEmpty():
+        level += 1
+        asked = stored(asking.groupBy("shard").agg(F.count(F.lit(1)).alias("asked")))
+        parts = stored(members.join(asked, "shard").groupBy("shard", "asked").agg(
+            F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high"),
+            F.min_by("fingerprint", F.xxhash64(F.lit(level), "fingerprint")).alias("vantage")))
+        asking = asking.join(parts, "shard").where("low <> high or low <> root")
+        small, large = F.col("n") <= shard_rows, F.col("n") > shard_rows
+        yield _close_components(asking.where(small), members.join(parts.where(small), "shard"), max_bits, shard_rows)
+
+        far = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("vantage")))
+        seen = members.join(parts.where(large), "shard").withColumn("far", far)
+        edges = stored(seen.groupBy("shard", "vantage").agg(
+            F.least(F.percentile_approx("far", 0.5), F.max("far") - 1).alias("edge")))
+        members = stored(members.join(edges, "shard").select(
+            F.xxhash64("shard", far > F.col("edge")).alias("shard"), "fingerprint", "root"))
+        sides = F.array(F.when(far <= F.col("edge") + max_bits, False), F.when(far > F.col("edge") - max_bits, True))
+        asking = stored(asking.where(large).drop("vantage").join(edges, "shard").select(
+            "shard", "fingerprint", "root", F.explode(sides).alias("outside")).where("outside is not null").select(
+            F.xxhash64("shard", "outside").alias("shard"), "fingerprint", "root"))
+
+
+def _close_components(asking: DataFrame, members: DataFrame, max_bits: int, most: int) -> DataFrame:
+    """Links between the roots of searching fingerprints and of close members of the same shard.
+
+    Both sides carry ``asked``, the number that search the shard; each ``most`` of them get the members anew.
     """
-    width = max_bits + 1
-    ring = F.floor(F.col("far") / width)
-    visits = F.when(F.col("far") % width > 0, ring + 1)
-    homes = F.when(ring > 0, ring)
-    return seen.select("shard", "fingerprint", "first", F.explode(F.array(homes, visits)).alias("ring")).where(
-        "ring is not null").select(F.xxhash64("shard", "ring").alias("shard"), "fingerprint", "first")
+    kind = members.schema["root"].dataType.simpleString()
+    turns = F.ceil(F.col("asked") / most).cast("int")
+    asking = asking.withColumn("turn", F.pmod(F.xxhash64("fingerprint"), turns).cast("int"))
+    members = members.withColumn("turn", F.explode(F.sequence(F.lit(0), turns - 1)))
+
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        roots = pa.chunked_array(left.column("root").chunks + right.column("root").chunks,
+                                 left.schema.field("root").type).combine_chunks().dictionary_encode()
+        codes = roots.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+        mine, theirs = codes[:len(left)], codes[len(left):]
+        a, b = left.column("fingerprint").to_numpy(), right.column("fingerprint").to_numpy()
+        pairs = np.zeros(0, np.int64)
+        for at in range(0, len(a), 256):
+            part = slice(at, at + 256)
+            near = np.bitwise_count((a[part, None] ^ b).view(np.uint64)) <= max_bits
+            row, column = np.nonzero(near & (mine[part, None] != theirs))
+            pairs = np.union1d(pairs, mine[part][row] * len(codes) + theirs[column])
+        return pa.table({"a": roots.dictionary.take(pa.array(pairs // max(1, len(codes)))),
+                         "b": roots.dictionary.take(pa.array(pairs % max(1, len(codes))))})
+
+    columns = ["shard", "turn", "fingerprint", "root"]
+    return asking.select(columns).groupBy("shard", "turn").cogroup(
+        members.select(columns).groupBy("shard", "turn")).applyInArrow(run, f"a {kind}, b {kind}")
 
 
 def _close_in_shards(shards: DataFrame, max_bits: int, total: int) -> DataFrame:

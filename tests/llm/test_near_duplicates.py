@@ -1,13 +1,16 @@
 """Fingerprints, links and components against brute force."""
 
+import glob
 import random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 
 from cohortlens.llm.near_duplicates import fingerprint_links, near_duplicate_components, simhash
 from cohortlens.operators.graph import component_roots
+from cohortlens.session import shared_dir
 
 
 def plain_simhash(text, length):
@@ -82,5 +85,19 @@ def test_links_connect_what_close_pairs_connect(spark, shard_rows):
     assert {i: prints[got.get(i, i)] for i in range(len(prints))} == {i: want[p] for i, p in enumerate(prints)}
 
 
+def test_rows_stay_few_in_a_dense_group(spark):
+    rng = random.Random(1)
+    loose = rng.sample(range(64), 20)                       # the bits that one changed word can turn
+    prints = {sum(1 << bit for bit in loose if rng.random() < 0.3) for _ in range(12_000)}
+    rows = [(int(np.uint64(p).astype(np.int64)), i) for i, p in enumerate(sorted(prints))]
+    table = spark.createDataFrame(rows, "fingerprint long, first long")
+    files = f"{shared_dir(spark)}/cohortlens/steps/*/*.parquet"
+    before = set(glob.glob(files))
+    links = fingerprint_links(table, 4, 500)
+    written = sum(pq.read_metadata(f).num_rows for f in set(glob.glob(files)) - before)
+    assert written < 60 * len(rows)
+    assert {r["component"] for r in component_roots(links).collect()} == {0}
+
+
 def test_empty_table(spark):
     assert near_duplicate_components(spark.createDataFrame([], "doc_id long, text string")).collect() == []
