@@ -40,3 +40,24 @@ def test_few_rows(spark):
     got = nearest(table, table.where("vec_id = 20")).collect()
     assert [(r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in got] == [(20, 1, 1, 1.0), (20, 2, 2, 0.9)]
     assert nearest(table.where("false"), table.where("false")).collect() == []
+
+
+def test_recall_with_vectors_of_different_length(spark):
+    draw = np.random.default_rng(5)
+    vectors = draw.normal(size=(6000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[::3] *= 10
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = nearest(table, table.where("vec_id % 20 = 0"), k=20).collect()
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(300), np.arange(0, 6000, 20)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    assert sum(r["vec_id"] in best[r["query_id"] // 20] for r in got) >= 0.9 * 300 * 20
+
+
+def test_all_candidates_of_a_small_table(spark):
+    draw = np.random.default_rng(8)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(draw.normal(size=(15, 64)))],
+                                  "vec_id long, embedding array<double>")
+    got = nearest(table, table, k=20).collect()
+    assert sorted((r["query_id"], r["rank"]) for r in got) == [(q, r) for q in range(15) for r in range(1, 15)]
