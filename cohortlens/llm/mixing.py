@@ -87,7 +87,8 @@ def mix_documents(docs: DataFrame, sized: DataFrame, targets: DataFrame, id_col:
     """``docs`` with every row repeated, or left out, as ``mix`` says.
 
     ``sized`` holds ``(id, source, size)`` of the rows.  Rows that share id and source are repeated alike,
-    as often as the first of them in the order of size.  Texts are shuffled once and never sorted.
+    as often as the first of them in the order of size, so ``id_col`` should tell rows apart: where ids
+    repeat or are null, a hash of the row does.  Texts are shuffled once and never sorted.
     """
     copies = mix(sized, targets, seed).groupBy("id", "source").agg(F.min_by("copies", "size").alias("_copies"))
     copies = stored(copies.where("_copies > 0").select(F.col("id").alias("_id"), F.col("source").alias("_source"), "_copies"))

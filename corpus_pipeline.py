@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.decontamination import without_items
@@ -21,6 +21,11 @@ from cohortlens.llm.token_files import read_tokens, write_tokens
 from cohortlens.session import shared_dir, stored
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A hash of the whole row, never null, that only equal rows share."""
+    return F.xxhash64(*docs.columns, *[F.col(c).isNull() for c in docs.columns])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
     weights = train_quality(table(spark, root, "documents"), table(spark, root, "labels"))
@@ -44,8 +49,9 @@ def keep_unleaked(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents repeated or left out so that every source supplies its share of words."""
-    sized = stored(docs.select(F.col("doc_id").alias("id"), "source", word_count("text").alias("size")))
-    return mix_documents(docs, sized, weighted_targets(sized))
+    keyed = docs.withColumn("_row", row_key(docs))
+    sized = stored(keyed.select(F.col("_row").alias("id"), "source", word_count("text").alias("size")))
+    return mix_documents(keyed, sized, weighted_targets(sized), id_col="_row").select(docs.columns)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -19,3 +19,11 @@ def test_steps_keep_the_columns_and_take_effect(spark, data_dir):
 def test_run_writes_the_mix(spark, data_dir):
     got = corpus_pipeline.run(spark, os.path.join(data_dir, "sf0.001")).orderBy("start").collect()
     assert got and [r["start"] for r in got] == [sum(r["n_tokens"] for r in got[:i]) for i in range(len(got))]
+
+
+def test_documents_without_an_id_are_mixed_one_by_one(spark):
+    rows = [(None, f"w{i} " * 10, "en", "a", 40) for i in range(60)] + [(None, "", "en", "a", 0)]
+    rows += [(i, f"v{i} " * 10, "en", "b", 40) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    got = [r["source"] for r in corpus_pipeline.mix_sources(spark, docs, "").collect()]
+    assert (got.count("a"), got.count("b")) == (40, 80)             # weights 1 and 2 over 120 equal documents
