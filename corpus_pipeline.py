@@ -33,13 +33,19 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id.
-
-    Documents without an id stay.
-    """
-    found = near_duplicate_components(docs.where("doc_id is not null"), words=4, max_bits=4)
-    extra = stored(found.where("doc_id <> component").select("doc_id").distinct())
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies: the one with the smallest id, if any has one."""
+    keyed = docs.withColumn("_row", row_key(docs))
+    found = near_duplicate_components(keyed, words=4, max_bits=4, id_col="_row")
+    groups = found.groupBy("_row").agg(F.min("component").alias("component"), F.count(F.lit(1)).alias("n"))
+    rows = stored(groups.join(keyed.select("_row", "doc_id").distinct(), "_row"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = stored(rows.groupBy("component").agg(F.min(order).alias("first")).select("first._row"))
+    extra = rows.join(first, "_row", "left_anti").select("_row")
+    repeated = stored(rows.where("n > 1").join(first, "_row", "left_semi").select("_row"))
+    kept = keyed.join(stored(extra.union(repeated)), "_row", "left_anti")
+    if not repeated.isEmpty():                                      # equal rows share a key: one of them stays
+        kept = kept.unionByName(keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
+    return kept.select(docs.columns)
 
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -27,3 +27,12 @@ def test_documents_without_an_id_are_mixed_one_by_one(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     got = [r["source"] for r in corpus_pipeline.mix_sources(spark, docs, "").collect()]
     assert (got.count("a"), got.count("b")) == (40, 80)             # weights 1 and 2 over 120 equal documents
+
+
+def test_one_copy_stays_whatever_the_ids(spark):
+    texts = {name: " ".join(f"{name}{i}" for i in range(50)) for name in "abcde"}
+    rows = [(1, "a"), (1, "a"), (None, "b"), (None, "b"), (2, "c"), (3, "c"), (3, "d"), (None, "e"), (7, "e")]
+    docs = spark.createDataFrame([(i, texts[t], "en", "s", 9) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    got = corpus_pipeline.keep_one_copy(spark, docs, "").collect()
+    assert sorted((r["text"][0], r["doc_id"]) for r in got) == [("a", 1), ("b", None), ("c", 2), ("d", 3), ("e", 7)]
