@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import month_text
 from cohortlens.operators.versions import current_versions
 from cohortlens.plans import distributions, enrichment, features, metrics, quality
-from cohortlens.schemas import ATTENDANCE_COLUMNS
-from cohortlens.session import job_dir
+from cohortlens.schemas import ATTENDANCE
+from cohortlens.session import job_dir, stored
 from cohortlens.sinks.datasets import manifest, write_datasets
 from cohortlens.sinks.merge import merge_latest, overwrite_partitions, read_merged
 from cohortlens.sources.tables import SchoolTables, publish, query
@@ -124,23 +124,22 @@ def attendance_partitioned_export(t: SchoolTables, out_dir: str | None = None,
     """Write current attendance versions partitioned by month, replacing only months present.
 
     Returns ``month, n_rows`` for each partition written, counted from the
-    written files.  Months absent from this input keep their files.
+    written files.  Months absent from this input keep their files; an empty
+    input writes nothing and returns no rows.
     """
     out_dir = out_dir or job_dir(t.spark, "attendance_partitioned_export", t.source) + "/attendance"
-    rows = t.attendance.count()
-    files = max(1, -(-rows // (12 * file_rows)))                       # tasks that share a month
-    cur = current_versions(t.attendance, "attendance_id", "recorded_at").withColumn("month", month_text("date"))
+    cur = stored(current_versions(t.attendance, "attendance_id", "recorded_at").withColumn("month", month_text("date")))
+    months = [row["month"] for row in cur.select("month").distinct().collect()]
+    if not months:
+        return t.spark.createDataFrame([], "month string, n_rows long")
+    files = max(1, -(-cur.count() // (12 * file_rows)))                       # tasks that share a month
     spread = cur.repartition("month", F.pmod(F.xxhash64("attendance_id"), F.lit(files)))
-    seen = Observation()
-    overwrite_partitions(spread.observe(seen, F.collect_set("month").alias("months"),
-                                        F.count_if(F.col("month").isNull()).alias("undated")), out_dir, ["month"])
-    months = [*seen.get["months"], *([None] if seen.get["undated"] else [])]
-    written = t.spark.read.parquet(out_dir)
-    present = [m for m in months if m is not None]
-    cond = F.col("month").isin(*present) if present else F.lit(False)
+    overwrite_partitions(spread, out_dir, ["month"])
+    written = t.spark.read.schema(cur.schema).parquet(out_dir)
+    present = F.col("month").isin([m for m in months if m is not None])
     if None in months:
-        cond = cond | F.col("month").isNull()
-    return written.where(cond).groupBy("month").agg(F.count(F.lit(1)).alias("n_rows"))
+        present = present | F.col("month").isNull()
+    return written.where(present).groupBy("month").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 ATTENDANCE_PARTITIONED_EXPORT_SQL = """
@@ -154,7 +153,7 @@ def attendance_current_merge(t: SchoolTables, out_dir: str | None = None, bucket
     """Upsert the attendance feed into a current table keyed by attendance_id (latest wins)."""
     target = out_dir or job_dir(t.spark, "attendance_current_merge", t.source) + "/current"
     merge_latest(t.attendance, target, "attendance_id", "recorded_at", buckets)
-    return read_merged(t.spark, target, ATTENDANCE_COLUMNS)
+    return read_merged(t.spark, target, ATTENDANCE)
 
 
 ATTENDANCE_CURRENT_MERGE_SQL = """

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortlens.operators.versions import current_versions
 from cohortlens.session import stored
@@ -36,7 +37,7 @@ def merge_latest(batch: DataFrame, target: str, key: str, order: str, buckets: i
                  bucket_rows: int = 5_000_000, file_rows: int = 1_000_000) -> DataFrame:
     """Upsert ``batch`` into the Parquet folder ``target``: the greatest ``order`` per key wins.
 
-    Only the buckets present in the batch are read and rewritten.  The first batch fixes the
+    Only the buckets present in the batch are read and rewritten.  The first batch with rows fixes the
     number of buckets, by ``buckets`` or one per ``bucket_rows`` rows; it is part of the
     target's folder names, and later batches follow it whatever they ask for.  A bucket
     is written by as many tasks as its rows need, about ``file_rows`` each, so the work
@@ -49,16 +50,18 @@ def merge_latest(batch: DataFrame, target: str, key: str, order: str, buckets: i
     """
     spark = batch.sparkSession
     cols = batch.columns
-    existed = path_exists(spark, target)
+    schema = batch.withColumns({name: F.lit(0) for name in BUCKETS}).schema
+    stored_row = spark.read.schema(schema).parquet(target).select(BUCKETS[0]).first() if path_exists(spark, target) else None
+    existed = stored_row is not None
     if existed:
-        buckets = spark.read.parquet(target).select(BUCKETS[0]).first()[0]
+        buckets = stored_row[0]
     elif buckets is None:
         buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-batch.count() // bucket_rows))
     number = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
     incoming = batch.withColumns({BUCKETS[0]: F.lit(buckets), BUCKETS[1]: number})
     if existed:
         touched = incoming.select(BUCKETS[1]).distinct()
-        current = spark.read.parquet(target).join(touched, BUCKETS[1], "left_semi").select(*cols, *BUCKETS)
+        current = spark.read.schema(schema).parquet(target).join(touched, BUCKETS[1], "left_semi").select(*cols, *BUCKETS)
         incoming = incoming.unionByName(current)
     merged = current_versions(incoming, key, order)
     if existed:
@@ -66,10 +69,10 @@ def merge_latest(batch: DataFrame, target: str, key: str, order: str, buckets: i
     files = max(1, -(-incoming.count() // (buckets * file_rows)))
     spread = merged.repartition(buckets * files, *BUCKETS, F.pmod(F.xxhash64(F.lit(1), key), F.lit(files)))
     overwrite_partitions(spread, target, list(BUCKETS))
-    return merged if existed else spark.read.parquet(target)
+    return merged if existed else spark.read.schema(schema).parquet(target)
 
 
-def read_merged(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
-    """The merged table without its bucket column."""
-    return spark.read.parquet(target).select(*columns)
+def read_merged(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """The merged table without its bucket columns; no rows if only empty batches were merged."""
+    return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
 

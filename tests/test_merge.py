@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators.versions import current_versions
 from cohortlens.plans import exports
-from cohortlens.schemas import ATTENDANCE, ATTENDANCE_COLUMNS
+from cohortlens.schemas import ATTENDANCE
 from cohortlens.sinks.merge import merge_latest, read_merged
 from cohortlens.sources.tables import SchoolTables
 
@@ -22,8 +22,8 @@ def test_merge_in_any_order_and_twice(spark, data_dir, tmp_path):
         merge_latest(b, forward, "attendance_id", "recorded_at", buckets=8)
     for b in [batches[2], batches[1], batches[1], batches[0]]:
         merge_latest(b, backward, "attendance_id", "recorded_at", buckets=8)
-    got_f = read_merged(spark, forward, ATTENDANCE_COLUMNS)
-    got_b = read_merged(spark, backward, ATTENDANCE_COLUMNS)
+    got_f = read_merged(spark, forward, ATTENDANCE)
+    got_b = read_merged(spark, backward, ATTENDANCE)
     assert same_rows(got_f, want)
     assert same_rows(got_b, want)
 
@@ -49,3 +49,14 @@ def test_a_changed_bucket_count_duplicates_nothing(spark, data_dir, tmp_path):
     assert merged.count() == merged.select("attendance_id").distinct().count() == \
         rows.select("attendance_id").distinct().count()
     assert merged.select("_bucket").distinct().count() == 8
+
+
+def test_an_empty_first_batch_leaves_the_target_usable(spark, data_dir, tmp_path):
+    rows = spark.read.schema(ATTENDANCE).parquet(f"{data_dir}/odd/attendance.parquet")
+    target = str(tmp_path / "late_start")
+    empty = SchoolTables.of(spark, attendance=rows.where("false"))
+    assert exports.attendance_current_merge.on_tables(empty, out_dir=target).count() == 0
+    got = exports.attendance_current_merge.on_tables(SchoolTables.of(spark, attendance=rows), out_dir=target)
+    assert same_rows(got, current_versions(rows, "attendance_id", "recorded_at"))
+    assert exports.attendance_current_merge.on_tables(empty, out_dir=target).count() == got.count()
+    assert exports.attendance_partitioned_export.on_tables(empty, out_dir=str(tmp_path / "none")).collect() == []
