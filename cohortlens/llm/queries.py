@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortlens.llm.boilerplate import drop_boilerplate
 from cohortlens.llm.decontamination import contained_items
 from cohortlens.llm.language import detect_language, train_language
+from cohortlens.llm.lexical import ranked_documents
 from cohortlens.llm.mixing import mix, ranked, source_targets
 from cohortlens.llm.near_duplicates import near_duplicate_components
 from cohortlens.llm.neighbours import nearest
@@ -19,6 +20,7 @@ from cohortlens.llm.repeated_passages import drop_repeated_passages
 from cohortlens.llm.text import WORD_PATTERN
 from cohortlens.llm.token_files import read_tokens, write_tokens
 from cohortlens.llm.url_filter import judge_urls, starting_examples, train_urls
+from cohortlens.llm.whitening import fit_whitening, identity_error, usable_vectors, whiten
 from cohortlens.session import shared_dir, stored
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"),
@@ -108,3 +110,32 @@ def page_boilerplate(spark: SparkSession, root: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Which pages to keep by their address, by a few rules and a model trained on a small labelled table."""
     return judge_urls(table(spark, root, "pages"), train_urls(starting_examples(spark)), URL_RULES)
+
+
+def ranked_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its terms."""
+    return ranked_documents(table(spark, root, "documents"), table(spark, root, "benchmark"), k=10)
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """First eight whitened coordinates of every vector, taken in steps of 1/1024, and how far it lies from the mean.
+
+    ``deviation`` is the squared distance from the mean times the squared number of vectors, in whole numbers;
+    beyond the range of a long the query fails instead of rounding.
+    """
+    rows = usable_vectors(table(spark, root, "embeddings"), "embedding").select("vec_id", F.transform(
+        "embedding", lambda c: F.floor(1024 * c.cast("double")) + 100_000).alias("embedding"))
+    model = fit_whitening(rows)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    found = stored(whiten(rows, model, components=8))
+    error = identity_error(found)
+    sums = found.select(F.posexplode("embedding").alias("place", "x")).groupBy("place").agg(F.sum("x")).orderBy("place")
+    apart = F.zip_with("embedding", F.array(*[F.lit(s).cast("long") for _, s in sums.collect()]),
+                       lambda x, s: model.count * x - s)
+    far = F.aggregate(apart, F.lit(0).cast("long"), lambda total, a: total + a * a)
+    shares = F.array(*[F.lit(float(v / (model.total or 1))) for v in model.variances[:8]])
+    return found.select("vec_id", far.alias("deviation"), F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation",
+        "whitened", shares[F.col("place")].alias("explained"), F.lit(error).cast("double").alias("identity_error"))
