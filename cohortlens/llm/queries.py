@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.boilerplate import drop_boilerplate
 from cohortlens.llm.decontamination import contained_items
+from cohortlens.llm.jaccard import similar_components
 from cohortlens.llm.language import detect_language, train_language
 from cohortlens.llm.lexical import ranked_documents
 from cohortlens.llm.mixing import mix, ranked, source_targets
@@ -139,3 +140,9 @@ def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
     return found.select("vec_id", far.alias("deviation"), F.posexplode("whitened").alias("place", "whitened")).select(
         "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation",
         "whitened", shares[F.col("place")].alias("explained"), F.lit(error).cast("double").alias("identity_error"))
+
+
+def similar_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Number of different word runs of every document, and the smallest id among the documents that share most of them."""
+    return similar_components(table(spark, root, "documents"), words=4, percent=85).withColumnRenamed(
+        "component", "component_id")
