@@ -65,19 +65,20 @@ def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's different runs of ``length`` words, ascending, and where each text's start."""
     words, starts = split_words(pc.ascii_lower(pc.fill_null(texts, "")))
     sizes, hashes = np.diff(starts), hash_words(words)
-    place = np.arange(len(hashes))
-    text = owners(starts)
-    full = place[place + length <= starts[1:][text]] if len(place) else place
-    found, of_text = [run_hashes(hashes, full, length)], [text[full]]
+    runs = np.where(sizes > 0, np.maximum(sizes - length + 1, 1), 0)
+    ends = np.cumsum(runs)
+    found = np.zeros(runs.sum(), np.uint64)
+    text = np.repeat(np.arange(len(runs)), runs)
+    at = np.arange(len(found)) + (starts[:-1] - ends + runs)[text]
+    full = sizes[text] >= length
+    found[full] = run_hashes(hashes, at[full], length)
     for size in range(1, length):                                         # short texts: all words as one run
-        short = np.flatnonzero(sizes == size)
-        found.append(run_hashes(hashes, starts[short], size) + np.uint64(size))
-        of_text.append(short)
-    found, of_text = np.concatenate(found), np.concatenate(of_text)
-    order = np.lexsort((found, of_text))
-    found, of_text = found[order], of_text[order]
-    new = np.append(True, (found[1:] != found[:-1]) | (of_text[1:] != of_text[:-1]))[:len(found)]
-    return found[new], np.searchsorted(of_text[new], np.arange(len(sizes) + 1))
+        short = sizes[text] == size
+        found[short] = run_hashes(hashes, at[short], size) + np.uint64(size)
+    for start, end in zip(ends - runs, ends):
+        found[start:end].sort()
+    new = np.append(True, (found[1:] != found[:-1]) | (text[1:] != text[:-1]))[:len(found)]
+    return found[new], np.searchsorted(text[new], np.arange(len(sizes) + 1))
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
