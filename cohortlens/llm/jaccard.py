@@ -4,8 +4,8 @@ Two sets with similarity t differ in at most (1 - t) / (1 + t) of their joint si
 so that in each band the number d of differences is bounded.  A hash deals every n-gram into one of the band's segments.
 With more than d segments, two similar sets agree on whole segments, so each set is indexed by
 its subset in every segment.  What a key costs is the unrelated sets that hold it too, and those are many
-only for subsets of no or one n-gram.  A band therefore has some segments to spare, and a set leaves such
-subsets out unless it has more of them than are spare.  Where d is small, half as many segments do:
+only for subsets of no or one n-gram.  A band therefore has some segments to spare, and a set leaves its empty
+subsets out unless they are more than are spare, and likewise those of at most one n-gram.  Where d is small, half as many segments do:
 there the sets are indexed by each subset and its neighbourhood of one deletion, which meet if the subsets
 differ by one n-gram.
 
@@ -112,7 +112,7 @@ def set_keys(hashes: np.ndarray, starts: np.ndarray, percent: int) -> tuple[np.n
         inside = np.flatnonzero((sizes * 100 >= low * percent) & (sizes <= high))
         if not most or not len(inside):
             continue
-        spare = 0 if most <= FEW else 1 + most // 6
+        spare = 0 if most <= FEW else 2 + most // 8
         segments = most // 2 + 1 if most <= FEW else most + 1 + spare
         size = sizes[inside]
         owner = np.repeat(np.arange(len(inside)), size)
@@ -125,9 +125,9 @@ def set_keys(hashes: np.ndarray, starts: np.ndarray, percent: int) -> tuple[np.n
             keys += [total + np.tile(salt, len(inside)), total[cell] - scrambled[place] + salt[cell % segments]]
             of_set += [np.repeat(inside, segments), inside[owner]]
         else:
-            slight = np.bincount(cell, minlength=len(total)) <= 1
-            needed = slight.reshape(-1, segments).sum(axis=1) > spare
-            used = np.flatnonzero(~slight | np.repeat(needed, segments))
+            held = np.bincount(cell, minlength=len(total))
+            needed = [np.repeat((held <= few).reshape(-1, segments).sum(axis=1) > spare, segments) for few in (0, 1)]
+            used = np.flatnonzero(np.where(held > 1, True, np.where(held == 1, needed[1], needed[0])))
             keys.append(total[used] + salt[used % segments])
             of_set.append(inside[used // segments])
     return mixed(np.concatenate(keys)), np.concatenate(of_set)
@@ -179,10 +179,16 @@ def _shared_keys(rows: DataFrame) -> DataFrame:
     return first.union(rows.select("set", F.explode("near"))).distinct()
 
 
-def _member_sets(texts: DataFrame, rows: DataFrame, groups: DataFrame, words: int) -> DataFrame:
-    """``(group, set, n, hashes)`` of every set that shares a key with another, hashes as sorted bytes."""
-    wanted = stored(rows.groupBy("set").agg(F.min("text_hash").alias("text_hash")).join(
-        groups.withColumnRenamed("node", "set"), "set").select("text_hash", "set", F.col("component").alias("group")))
+def _member_sets(texts: DataFrame, rows: DataFrame, groups: DataFrame, words: int, sample: int = 48) -> DataFrame:
+    """``(set, n, hashes, group, drawn)`` of every set that shares a key with another, hashes as sorted bytes.
+
+    Up to ``sample`` sets of each group are ``drawn`` to find its core.
+    """
+    named = stored(groups.select(F.col("node").alias("set"), F.col("component").alias("group")))
+    drawn = named.groupBy("group", F.pmod(F.xxhash64("set"), F.lit(sample))).agg(F.min("set").alias("set")).select(
+        "set", F.lit(True).alias("drawn"))
+    wanted = stored(rows.groupBy("set").agg(F.min("text_hash").alias("text_hash")).join(named, "set").join(
+        drawn, "set", "left"))
     found = texts.withColumn("text_hash", F.xxhash64("text")).join(wanted.select("text_hash"), "text_hash", "left_semi")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,13 +200,12 @@ def _member_sets(texts: DataFrame, rows: DataFrame, groups: DataFrame, words: in
                  pa.array([hashes[starts[i]:starts[i + 1]].tobytes() for i in first], pa.binary())], ["set", "n", "hashes"])
 
     sets = found.select("text").mapInArrow(run, "set long, n long, hashes binary").dropDuplicates(["set"])
-    return sets.join(wanted.select("set", "group"), "set")
+    return sets.join(wanted.select("set", "group", "drawn"), "set")
 
 
-def _links(members: DataFrame, percent: int, pair_rows: int, sample: int = 48) -> DataFrame:
+def _links(members: DataFrame, percent: int, pair_rows: int) -> DataFrame:
     """Links ``(a, b)`` that connect exactly the sets that a chain of similar pairs connects."""
-    drawn = members.groupBy("group", F.pmod(F.xxhash64("set"), F.lit(sample))).agg(F.min("set").alias("set"))
-    cores = stored(members.join(drawn.select("set"), "set").select("group", "hashes").groupBy("group").applyInArrow(
+    cores = stored(members.where("drawn").select("group", "hashes").groupBy("group").applyInArrow(
         _core, "group long, core binary"))
 
     def separate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,17 +247,18 @@ def _links_by_differences(sets: DataFrame, percent: int, pair_rows: int) -> Data
     two share one of that many and one more, taken from the rarest.  An n-gram that one set alone has finds nobody and
     only counts.  ``sets`` in which one n-gram separates very many sets are compared in blocks of ``pair_rows`` rows.
     """
-    single = sets.select("group", "set", "n", F.size("apart").alias("size"), F.explode("apart").alias("value"))
-    times = single.groupBy("group", "value").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
-    shared = single.join(times, ["group", "value"])
-    of_set = Window.partitionBy("group", "set")
-    rank = F.row_number().over(of_set.orderBy("times", "value")) + F.col("size") - F.count(F.lit(1)).over(of_set)
-    prefix = shared.withColumn("rank", rank).where(
-        F.col("rank") <= F.floor(F.col("n") * (100 - percent) / percent) + 1).select("group", "set", "value", "times")
+    single = sets.select("set", F.explode("apart").alias("value"), "group").select(
+        "set", F.xxhash64("group", "value").alias("value"))
+    times = single.groupBy("value").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    of_set = Window.partitionBy("set")
+    shared = single.join(times, "value").withColumn("rank", F.row_number().over(of_set.orderBy("times", "value"))).withColumn(
+        "shared", F.count(F.lit(1)).over(of_set))
+    least = sets.select("set", (F.floor(F.col("n") * (100 - percent) / percent) + 1).alias("looked_up"), F.size("apart").alias("size"))
+    prefix = shared.join(least, "set").where("rank + size - shared <= looked_up").select("set", "value", "times")
     blocks = F.ceil(F.col("times") / pair_rows).cast("int")
     own = F.pmod(F.xxhash64("set"), blocks).cast("int")
     dealt = prefix.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
-        "set", F.xxhash64("group", "value", F.least("own", "other"), F.greatest("own", "other")).alias("block"))
+        "set", F.xxhash64("value", F.least("own", "other"), F.greatest("own", "other")).alias("block"))
     ready = dealt.join(sets.select("set", "n", "apart", "open"), "set")
 
     def compare(table: pa.Table) -> pa.Table:
