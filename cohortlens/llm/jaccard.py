@@ -9,9 +9,9 @@ subsets out unless they are more than are spare, and likewise those of at most o
 there the sets are indexed by each subset and its neighbourhood of one deletion, which meet if the subsets
 differ by one n-gram.
 
-Sets with a key in common form candidate groups.  Comparing all pairs of a group would not scale, since
-near copies of one text may number millions.  Instead every set is reduced to what separates it from
-the group's core, the n-grams that most of a sample hold.  Sets close to the core are linked through the
+Sets with a key in common form candidate groups.  The sets of a small group are compared with one another.  In a
+large one that would not scale, since near copies of one text may number millions.  There every set is reduced to what
+separates it from the group's core, the n-grams that most of a sample hold.  Sets close to the core are linked through the
 closest one, which proves them similar.  Any other link needs separating n-grams in common; it is found through the rarest
 ones (prefix filter) and checked exactly.
 """
@@ -36,7 +36,8 @@ ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def similar_components(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
-                       text_col: str = "text", pair_rows: int = 4096) -> DataFrame:
+                       text_col: str = "text", few: int = 48,
+                       pair_rows: int = 4096) -> DataFrame:
     """``(id, n_shingles, component)`` per row of ``docs``.
 
     A text's set holds its different runs of ``words`` words, A to Z in lower case; with fewer words, all
@@ -45,12 +46,12 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80, id_co
     set and are linked with nothing: their component is their own id.  Rows with a null id link others like any
     row; their own component is null if it holds no id.
 
-    Sets are compared by 64-bit hashes of their n-grams.
+    Sets are compared by 64-bit hashes of their n-grams.  Groups of up to ``few`` sets are compared directly.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = stored(_indexed(texts, words, percent))
     groups = component_roots(_shared_keys(rows))
-    links = _links(stored(_member_sets(texts, rows, groups, words)), percent, pair_rows)
+    links = _links(stored(_members(texts, rows, groups, few)), words, percent, few, pair_rows)
     roots = component_roots(links)
     named = rows.groupBy("set").agg(F.min("id").alias("first")).join(
         roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("component", "set"))
@@ -179,32 +180,53 @@ def _shared_keys(rows: DataFrame) -> DataFrame:
     return first.union(rows.select("set", F.explode("near"))).distinct()
 
 
-def _member_sets(texts: DataFrame, rows: DataFrame, groups: DataFrame, words: int, sample: int = 48) -> DataFrame:
-    """``(set, n, hashes, group, drawn)`` of every set that shares a key with another, hashes as sorted bytes.
+def _members(texts: DataFrame, rows: DataFrame, groups: DataFrame, few: int) -> DataFrame:
+    """``(text, group, members, drawn)``: one text of every set that shares a key with another.
 
-    Up to ``sample`` sets of each group are ``drawn`` to find its core.
+    Up to ``few`` sets of each group are ``drawn``.  Texts are shuffled once whatever the number wanted.
     """
     named = stored(groups.select(F.col("node").alias("set"), F.col("component").alias("group")))
-    drawn = named.groupBy("group", F.pmod(F.xxhash64("set"), F.lit(sample))).agg(F.min("set").alias("set")).select(
+    sizes = named.groupBy("group").agg(F.count(F.lit(1)).alias("members"))
+    drawn = named.groupBy("group", F.pmod(F.xxhash64("set"), F.lit(few))).agg(F.min("set").alias("set")).select(
         "set", F.lit(True).alias("drawn"))
     wanted = stored(rows.groupBy("set").agg(F.min("text_hash").alias("text_hash")).join(named, "set").join(
-        drawn, "set", "left"))
-    found = texts.withColumn("text_hash", F.xxhash64("text")).join(wanted.select("text_hash"), "text_hash", "left_semi")
+        drawn, "set", "left").join(sizes, "group").select("text_hash", "group", "members", "drawn"))
+    return texts.select("text", F.xxhash64("text").alias("text_hash")).join(
+        wanted.hint("merge"), "text_hash").dropDuplicates(["text_hash"]).drop("text_hash")
+
+
+def _links(members: DataFrame, words: int, percent: int, few: int, pair_rows: int) -> DataFrame:
+    """Links ``(a, b)`` that connect exactly the sets that a chain of similar pairs connects."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        hashes, starts = shingle_sets(one_array(table.column("text")), words)
+        names = set_names(hashes, starts)
+        sets = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(hashes.view(np.int64)))
+        a, b = similar_links(sets, np.diff(starts), np.ones(len(names), bool), percent)
+        return pa.table({"a": names[a], "b": names[b]})
+
+    small = members.where(F.col("members") <= few).groupBy("group").applyInArrow(compare, "a long, b long")
+    large = members.where(F.col("members") > few)
+    return small.union(_links_around_cores(stored(_sets(large, words)), percent, pair_rows))
+
+
+def _sets(members: DataFrame, words: int) -> DataFrame:
+    """``(group, drawn, set, n, hashes)`` of members, hashes as sorted bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 8 << 20):
             hashes, starts = shingle_sets(batch.column("text"), words)
-            names, first = np.unique(set_names(hashes, starts), return_index=True)
+            packed = [hashes[a:b].tobytes() for a, b in zip(starts, starts[1:])]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(names), pa.array(np.diff(starts)[first]),
-                 pa.array([hashes[starts[i]:starts[i + 1]].tobytes() for i in first], pa.binary())], ["set", "n", "hashes"])
+                [batch.column("group"), batch.column("drawn"), pa.array(set_names(hashes, starts)), pa.array(np.diff(starts)),
+                 pa.array(packed, pa.binary())], ["group", "drawn", "set", "n", "hashes"])
 
-    sets = found.select("text").mapInArrow(run, "set long, n long, hashes binary").dropDuplicates(["set"])
-    return sets.join(wanted.select("set", "group", "drawn"), "set")
+    return members.select("group", "drawn", "text").mapInArrow(
+        run, "group long, drawn boolean, set long, n long, hashes binary")
 
 
-def _links(members: DataFrame, percent: int, pair_rows: int) -> DataFrame:
-    """Links ``(a, b)`` that connect exactly the sets that a chain of similar pairs connects."""
+def _links_around_cores(members: DataFrame, percent: int, pair_rows: int) -> DataFrame:
+    """Links within large groups: through the set closest to the core, or by differences in common."""
     cores = stored(members.where("drawn").select("group", "hashes").groupBy("group").applyInArrow(
         _core, "group long, core binary"))
 
@@ -216,7 +238,7 @@ def _links(members: DataFrame, percent: int, pair_rows: int) -> DataFrame:
             cuts = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
                 [*[batch.column(c) for c in ("group", "set", "n")],
-                 pa.ListArray.from_arrays(cuts, pa.array(np.concatenate(apart).view(np.int64)))],
+                 pa.ListArray.from_arrays(cuts, pa.array(np.concatenate([np.zeros(0, np.uint64), *apart]).view(np.int64)))],
                 ["group", "set", "n", "apart"])
 
     separated = stored(members.join(cores, "group").mapInArrow(separate, "group long, set long, n long, apart array<long>"))

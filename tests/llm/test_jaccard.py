@@ -50,14 +50,14 @@ def texts():
     return out
 
 
-@pytest.mark.parametrize("length, percent", [(4, 85), (5, 80), (1, 60)])
-def test_equals_comparing_all_pairs(spark, texts, length, percent):
+@pytest.mark.parametrize("length, percent, few", [(4, 85, 48), (4, 85, 1), (5, 80, 6), (1, 60, 3)])
+def test_equals_comparing_all_pairs(spark, texts, length, percent, few):
     rows = list(enumerate(texts, 10))
     rows += [(i, texts[170]) for i in range(2000, 2200)] + [(5, texts[300].upper()), (None, texts[20]), (None, texts[301]),
              (3000, None), (3001, ""), (3002, " \t"), (3003, "one two"), (3004, "ONE  two"), (12, texts[2]), (None, None)]
     random.Random(1).shuffle(rows)
     docs = spark.createDataFrame([(i, t, 0, "x") for i, t in rows], "doc_id long, text string, set int, component string")
-    got = similar_components(docs.repartition(6), words=length, percent=percent, pair_rows=50)
+    got = similar_components(docs.repartition(6), words=length, percent=percent, few=few, pair_rows=50)
     assert sorted(map(tuple, got.collect()), key=str) == plain(rows, length, percent)
 
 
