@@ -12,8 +12,8 @@ differ by one n-gram.
 Sets with a key in common form candidate groups.  The sets of a small group are compared with one another.  In a
 large one that would not scale, since near copies of one text may number millions.  There every set is reduced to what
 separates it from the group's core, the n-grams that most of a sample hold.  Sets close to the core are linked through the
-closest one, which proves them similar.  Any other link needs separating n-grams in common; it is found through the rarest
-ones (prefix filter) and checked exactly.
+closest one, which proves them similar.  Any other link needs separating n-grams in common; it is found through the first of them
+in a fixed order (prefix filter) and checked exactly.
 """
 
 from __future__ import annotations
@@ -232,7 +232,7 @@ def _links_around_cores(members: DataFrame, percent: int, pair_rows: int) -> Dat
 
     def separate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            apart = [np.setxor1d(np.frombuffer(h, np.uint64), np.frombuffer(c, np.uint64), assume_unique=True)
+            apart = [_apart(np.frombuffer(h, np.uint64), np.frombuffer(c, np.uint64))
                      for h, c in zip(batch.column("hashes").to_pylist(), batch.column("core").to_pylist())]
             sizes = np.array([len(a) for a in apart])
             cuts = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
@@ -262,21 +262,23 @@ def _core(key: tuple, table: pa.Table) -> pa.Table:
                      "core": pa.array([values[2 * times > len(sets)].tobytes()], pa.binary())})
 
 
+def _apart(hashes: np.ndarray, core: np.ndarray) -> np.ndarray:
+    """What a set has and the core has not, then the reverse; both ascending."""
+    return np.concatenate([np.setdiff1d(hashes, core, assume_unique=True), np.setdiff1d(core, hashes, assume_unique=True)])
+
+
 def _links_by_differences(sets: DataFrame, percent: int, pair_rows: int) -> DataFrame:
     """Links of open sets with sets that differ from the core in the same n-grams.
 
-    A similar set lacks or adds at least all but n (1 - t) / t of a set's separating n-grams too, so the
-    two share one of that many and one more, taken from the rarest.  An n-gram that one set alone has finds nobody and
-    only counts.  ``sets`` in which one n-gram separates very many sets are compared in blocks of ``pair_rows`` rows.
+    A similar set lacks or adds all but n (1 - t) / t of a set's separating n-grams too.  Taken in the same order,
+    the first of that many and one more therefore hold one in common.  The order begins with n-grams that the core has
+    not, since those are rare.  Where one n-gram separates very many sets, they are compared in blocks of ``pair_rows`` rows.
     """
-    single = sets.select("set", F.explode("apart").alias("value"), "group").select(
+    looked_up = F.floor(F.col("n") * (100 - percent) / percent).cast("int") + 1
+    first = sets.select("set", "group", F.explode(F.slice("apart", 1, looked_up)).alias("value")).select(
         "set", F.xxhash64("group", "value").alias("value"))
-    times = single.groupBy("value").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
-    of_set = Window.partitionBy("set")
-    shared = single.join(times, "value").withColumn("rank", F.row_number().over(of_set.orderBy("times", "value"))).withColumn(
-        "shared", F.count(F.lit(1)).over(of_set))
-    least = sets.select("set", (F.floor(F.col("n") * (100 - percent) / percent) + 1).alias("looked_up"), F.size("apart").alias("size"))
-    prefix = shared.join(least, "set").where("rank + size - shared <= looked_up").select("set", "value", "times")
+    times = first.groupBy("value").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    prefix = first.join(times, "value")
     blocks = F.ceil(F.col("times") / pair_rows).cast("int")
     own = F.pmod(F.xxhash64("set"), blocks).cast("int")
     dealt = prefix.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
