@@ -10,6 +10,8 @@ any way, or twice, gives the same target.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,14 +39,23 @@ def merge_latest(batch: DataFrame, target: str, key: str, order: str, buckets: i
                  bucket_rows: int = 5_000_000, file_rows: int = 1_000_000) -> DataFrame:
     """Upsert ``batch`` into the Parquet folder ``target``: the greatest ``order`` per key wins.
 
+    The newest row per key is picked first: each map task keeps only its newest row of a
+    key before the shuffle.  See ``merge_rows`` for the rest.
+    """
+    return merge_rows(batch, target, key, lambda rows: current_versions(rows, key, order), buckets, bucket_rows, file_rows)
+
+
+def merge_rows(batch: DataFrame, target: str, key: str, keep: Callable[[DataFrame], DataFrame],
+               buckets: int | None = None, bucket_rows: int = 5_000_000, file_rows: int = 1_000_000) -> DataFrame:
+    """Merge ``batch`` into the Parquet folder ``target``; ``keep`` picks what stays of a bucket's old and new rows.
+
     Only the buckets present in the batch are read and rewritten.  The first batch with rows fixes the
     number of buckets, by ``buckets`` or one per ``bucket_rows`` rows; it is part of the
     target's folder names, and later batches follow it whatever they ask for.  A bucket
     is written by as many tasks as its rows need, about ``file_rows`` each, so the work
     spreads however far the table outgrows its buckets.
 
-    The newest row per key is picked first (each map task keeps only its newest row of a
-    key before the shuffle).  When the target already exists the merged rows are stored
+    When the target already exists the merged rows are stored
     first, so the rewrite never reads the files it replaces.  Returns the merged rows of
     the touched buckets with the columns ``BUCKETS`` for outputs derived from the target.
     """
@@ -63,7 +74,7 @@ def merge_latest(batch: DataFrame, target: str, key: str, order: str, buckets: i
         touched = incoming.select(BUCKETS[1]).distinct()
         current = spark.read.schema(schema).parquet(target).join(touched, BUCKETS[1], "left_semi").select(*cols, *BUCKETS)
         incoming = incoming.unionByName(current)
-    merged = current_versions(incoming, key, order)
+    merged = keep(incoming)
     if existed:
         merged = stored(merged)
     files = max(1, -(-incoming.count() // (buckets * file_rows)))
