@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.text import slices, split_words
+from cohortlens.llm.text import sampled, slices, split_words
 from cohortlens.session import stored
 
 NOT_LETTERS = r"[^\pL]+"
@@ -57,14 +57,13 @@ def train_language(docs: DataFrame, most_rows: int = 20_000, most_terms: int = 6
                    text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Frequencies learnt from texts with a non-null language.
 
-    About ``most_rows`` labelled documents, chosen by a hash of their id, are counted, and
-    the ``most_terms`` most frequent words and n-grams of each length are kept, which
-    bounds the model whatever the size of the corpus.
+    About ``most_rows`` labelled documents, chosen by a hash of their id, are counted; a rare language keeps a thousand,
+    or all if it has fewer.  Of the words and of the n-grams of each length the ``most_terms`` most frequent are kept, and
+    an eighth as many of each language.  This bounds the model whatever the size of the corpus.
     """
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("mix"))
-    share = min(1.0, most_rows / max(1, known.count()))
-    known = known.where(F.pmod("mix", F.lit(1 << 30)) < int(share * (1 << 30)))
+        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.col(id_col).alias("key"))
+    known = sampled(known, "lang", "key", most_rows).drop("key")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
@@ -93,7 +92,11 @@ def train_language(docs: DataFrame, most_rows: int = 20_000, most_terms: int = 6
           for i, lang in enumerate(languages)]))
     model = LanguageModel(languages, {}, {})
     for n in range(LONGEST + 1):
-        rows = wide.where(F.col("n") == n).orderBy(F.desc("all"), "term").limit(most_terms).toArrow()
+        held = wide.where(F.col("n") == n)
+        rows = held.orderBy(F.desc("all"), "term").limit(most_terms)
+        for i in range(len(languages)):
+            rows = rows.union(held.where(F.col(f"l{i}") > 0).orderBy(F.desc(f"l{i}"), "term").limit(most_terms // 8))
+        rows = rows.distinct().toArrow()
         times = np.stack([rows.column(f"l{i}").to_numpy() for i in range(len(languages))], 1) + 0.5 \
             if languages else np.zeros((0, 0))
         model.terms[n] = pa.concat_arrays(rows.column("term").chunks) if len(rows) else pa.array([], pa.string())

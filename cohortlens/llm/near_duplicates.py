@@ -47,15 +47,16 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, max_bits: int = 3
     ``component`` is the smallest id reachable over links of at most ``max_bits``
     differing bits.  A text with fewer words has one shingle of all its words; a
     text without words (null or blank) has fingerprint zero and links like any
-    other.  Rows with a null id keep a fingerprint and get the component of their
-    fingerprint, null if no row there has an id.
+    other.  Rows with a null id link others like any row; their own component is null only
+    if no row in it has an id.
     """
     prints = stored(fingerprints(docs, words, id_col, text_col))
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("first")))
-    named = distinct.where("first is not null")
-    roots = component_roots(fingerprint_links(named, max_bits, shard_rows))
-    labels = distinct.join(roots.withColumnRenamed("node", "first"), "first", "left").select(
-        "fingerprint", F.coalesce("component", "first").alias("component"))
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("id")))
+    nodes = distinct.select("fingerprint", F.col("fingerprint").alias("first"))
+    roots = component_roots(fingerprint_links(nodes, max_bits, shard_rows)).toDF("fingerprint", "root")
+    named = stored(distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
+    smallest = named.groupBy("root").agg(F.min("id").alias("component"))
+    labels = named.join(smallest, "root").select("fingerprint", "component")
     return prints.join(labels, "fingerprint").select(
         F.col("id").alias(id_col), "fingerprint", "component")
 
@@ -101,9 +102,9 @@ def simhash(texts: pa.Array, length: int) -> np.ndarray:
 
 
 def fingerprint_links(prints: DataFrame, max_bits: int, shard_rows: int = 4096) -> DataFrame:
-    """Links ``(a, b)`` between the ``first`` ids of fingerprints within ``max_bits`` of each other.
+    """Links ``(a, b)`` between the names ``first`` of fingerprints within ``max_bits`` of each other.
 
-    ``prints`` holds different fingerprints with their ``first`` id.  The links connect
+    ``prints`` holds different fingerprints, each with a name ``first``.  The links connect
     exactly the fingerprints that a chain of close pairs connects.
     """
     total = prints.count()

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm import logistic
-from cohortlens.llm.text import hash_words, slices, split_words
+from cohortlens.llm.text import hash_words, sampled, slices, split_words
 
 # A run of marks inside or around a word counts as a word of its own.
 MARKS = r"([^\pL\pN\s]+)"
@@ -50,16 +50,16 @@ def train_quality(docs: DataFrame, labels: DataFrame, usable: Column | None = No
 
     ``labels`` gives ``label_col`` by document id; only ids for which ``usable`` holds are
     learnt from.  At most about ``most_rows`` labelled documents, chosen by a hash of
-    their id, are used, so that training takes the same time at every size.
+    their id, are used, so that training takes the same time at every size; a rare label keeps
+    a thousand documents, or all if it has fewer.
     """
     known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
     if usable is not None:
         known = known.where(usable)
     known = known.select(F.col(id_col).alias("key"), F.col(label_col).alias("label"))
-    share = min(1.0, most_rows / max(1, known.count()))
-    known = known.where(F.pmod(F.xxhash64("key"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    known = sampled(known, "label", "key", most_rows)
     texts = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text"))
-    return logistic.fit(texts.join(known, "key"), word_features)
+    return logistic.fit(texts.join(F.broadcast(known), "key"), word_features)
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray, text_col: str = "text", name: str = "score") -> DataFrame:

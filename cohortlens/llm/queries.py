@@ -37,6 +37,11 @@ def fold(column: str, folds: int) -> Column:
     return F.crc32(F.col(column).cast("string")) % folds
 
 
+def held_out(column: str, folds: int, number: int) -> Column:
+    """Whether a row is kept from training: those of one fold, and those without an id."""
+    return F.coalesce(fold(column, folds) == number, F.lit(True)).alias("held_out")
+
+
 def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
@@ -61,7 +66,7 @@ def document_language(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents").select("doc_id", "text", "lang")
     model = train_language(docs.where(fold("doc_id", 4) != 2))
     return detect_language(docs, model).select(
-        "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+        "doc_id", held_out("doc_id", 4, 2), "lang_pred", "score")
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -93,7 +98,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents").select("doc_id", "text")
     weights = train_quality(docs, table(spark, root, "labels"), usable=fold("doc_id", 5) != 0)
     return score_quality(docs, weights).select(
-        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+        "doc_id", held_out("doc_id", 5, 0), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
 def token_files(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -73,3 +75,17 @@ def run_hashes(hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarra
 def owners(starts: np.ndarray) -> np.ndarray:
     """For each word the number of its text."""
     return np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+
+
+def sampled(rows: DataFrame, group: str, key: str, most_rows: int, least_rows: int = 1000) -> DataFrame:
+    """About ``most_rows`` of ``rows``, chosen by a hash of ``key``; every value of ``group`` keeps ``least_rows`` if it has them.
+
+    A rare value thus stays in the sample however many rows the others have.
+    """
+    sizes = {row[0]: row[1] for row in rows.groupBy(group).count().collect()}
+    share = most_rows / max(1, sum(sizes.values()))
+    cuts = {value: int(min(1.0, max(share, least_rows / size)) * (1 << 30)) for value, size in sizes.items()}
+    if not cuts:
+        return rows
+    limit = F.create_map(*[F.lit(x) for pair in cuts.items() for x in pair])[F.col(group)]
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < limit)

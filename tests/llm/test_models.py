@@ -66,3 +66,16 @@ def test_scores_are_sparse_dot_products(judged):
     at, values, starts = word_features(texts)
     want = [1 / (1 + np.exp(-weights[at[a:b]] @ values[a:b])) for a, b in zip(starts, starts[1:])]
     assert np.allclose(scores(weights, (at, values, starts)), want)
+
+
+def test_rare_classes_survive_a_small_sample(spark):
+    rng = random.Random(5)
+    rows = [(i, sentence(rng, "cc" if i % 600 else "aa", 40), "cc" if i % 600 else "aa") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    new = spark.createDataFrame([(i, sentence(rng, lang, 30)) for i, lang in enumerate(["aa", "cc"] * 20)], "doc_id long, text string")
+    model = train_language(docs, most_rows=100, most_terms=400)
+    found = {r["doc_id"]: r["lang_pred"] for r in detect_language(new, model).collect()}
+    assert sum(found[i] == ("aa", "cc")[i % 2] for i in range(40)) >= 38
+    labels = docs.selectExpr("doc_id", "cast(lang = 'cc' as int) as quality")
+    scored = {r["doc_id"]: r["score"] for r in score_quality(new, train_quality(docs, labels, most_rows=100)).collect()}
+    assert sum(scored[i] for i in range(0, 40, 2)) < 0.6 * sum(scored[i] for i in range(1, 40, 2))

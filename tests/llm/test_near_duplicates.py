@@ -67,6 +67,22 @@ def test_components_over_documents(spark):
         assert r["component"] == smallest[roots[prints[r["doc_id"]]]]
 
 
+def test_a_document_without_id_links_others(spark):
+    rng = random.Random(3)
+    chain = [[f"w{rng.randrange(500)}" for _ in range(120)]]
+    prints = [plain_simhash(" ".join(chain[0]), 4)]
+    while (prints[0] ^ prints[-1]).bit_count() <= 4:                  # copies of copies, until the ends are apart
+        words = list(chain[-1])
+        words[rng.randrange(120)] = f"v{rng.randrange(500)}"
+        value = plain_simhash(" ".join(words), 4)
+        if (prints[-1] ^ value).bit_count() <= 4:
+            chain, prints = chain + [words], prints + [value]
+    middle = [(None, " ".join(words)) for words in chain[1:-1]]
+    docs = spark.createDataFrame([(9, " ".join(chain[0])), (7, " ".join(chain[-1])), *middle], "doc_id long, text string")
+    got = near_duplicate_components(docs, 4, 4).collect()
+    assert middle and {r["component"] for r in got} == {7}
+
+
 @pytest.mark.parametrize("shard_rows", [4096, 150])
 def test_links_connect_what_close_pairs_connect(spark, shard_rows):
     rng = random.Random(shard_rows)
