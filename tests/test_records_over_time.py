@@ -5,8 +5,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from cohortlens.operators.spelling import misspelt_pairs
-from cohortlens.plans import past_reports, registrations
+from cohortlens.plans import absence_periods, past_reports, registrations
 from cohortlens.streaming.alerts import watch_absences
+from cohortlens.streaming.conflicts import watch_test_days
 from frames import T0, frame, tables
 
 DAY = dt.timedelta(days=1)
@@ -88,3 +89,50 @@ def test_alerts_do_not_depend_on_the_order_of_files(spark, tmp_path):
             got = watch_absences(spark, source, out, max_files_per_trigger=1, buckets=3)
         assert rows(got) == want
         assert rows(watch_absences(spark, source, out)) == want
+
+
+def test_settled_conflicts_leave_the_list(spark, tmp_path):
+    def result(i, student, score=50, day=0, seen=0):
+        return {"assessment_id": i, "student_id": student, "subject": "Math", "score": score,
+                "test_date": None if day is None else MONDAY + day * DAY, "recorded_at": T0 + seen * DAY}
+
+    first = ([result(1, 1), result(2, 2), result(3, 3), result(4, 4, 101), result(5, 5, day=None), result(6, 6, day=1)],
+             [record(1, 1), record(2, 2), record(3, 3, "ABSENT"), record(4, 3, "Present", seen=1), record(5, 4), record(6, 5), record(7, 6, "Present", day=1)])
+    second = ([result(2, 2, 50, seen=2), result(2, 2, 50, seen=2), result(4, 4, 99, seen=1)],
+              [record(1, 1, "Present", seen=3), record(7, 6, "Absent ", day=1, seen=4), record(8, 2, None, seen=5)])
+    for order in ((first, second), (second, first)):
+        folder = tmp_path / f"order-{order[0] is first}"
+        for results, records in order:
+            for name, facts in (("assessments", results), ("attendance", records)):
+                frame(spark, name, facts).coalesce(1).write.mode("append").parquet(str(folder / name))
+            got = watch_test_days(spark, str(folder / "assessments"), str(folder / "attendance"), str(folder / "out"), buckets=2)
+            if results is first[0] and order[0] is first:
+                assert {r["assessment_id"] for r in got.collect()} == {1, 2}
+        assert rows(got) == [(2, 2, "Math", 50, MONDAY, 2), (4, 4, "Math", 99, MONDAY, 5)]
+
+
+def test_distinct_absentees_of_any_period(spark, data_dir, tmp_path):
+    from cohortlens.plans.attendance import current_attendance
+    from cohortlens.sources.tables import SchoolTables
+    t = SchoolTables.at(spark, f"{data_dir}/sf0.01")
+    got = {(r[0], r[1]): r[2] for r in absence_periods.distinct_absentees_by_period.on_tables(t, out_dir=str(tmp_path)).collect()}
+    absent = {(r[0], r[1]) for r in current_attendance(t, "student_id", "date", "status").where(
+        "lower(status) = 'absent' and date is not null and student_id is not null").select("student_id", "date").collect()}
+    months = sorted({f"{day:%Y-%m}" for _, day in absent})
+    assert sorted(got) == [(a, b) for a in months for b in months if a <= b]
+    for (a, b), estimate in got.items():
+        exact = len({student for student, day in absent if a <= f"{day:%Y-%m}" <= b})
+        assert abs(estimate - exact) <= 0.05 * exact
+    week = len({student for student, day in absent if MONDAY <= day <= MONDAY + 6 * DAY})
+    assert abs(absence_periods.absentees_between(absence_periods.daily_absentees(t), MONDAY, MONDAY + 6 * DAY) - week) <= 0.05 * week
+    assert absence_periods.distinct_absentees_by_period.on_tables(tables(spark)).collect() == []
+
+
+def test_students_who_leave_early_are_not_good_attenders(spark):
+    def days(student, marks):
+        return [record(100 * student + d, student, "Absent" if m == "A" else "Present", day=d) for d, m in enumerate(marks)]
+
+    t = tables(spark, students=[{"student_id": i, "grade_level": 9} for i in range(1, 5)] + [{"student_id": 99999999}],
+               attendance=[*days(1, "AAPP"), *days(2, "PPAA"), *days(3, "PP"), *days(4, "PPPPA"), *days(5, "AA"), *days(99999999, "AAA")])
+    assert rows(absence_periods.time_to_chronic_absence.on_tables(t, limit=2)) == [
+        (9, 2, 4, 1, 0.75), (9, 4, 2, 1, 0.375), (None, 2, 1, 1, 0.0)]
