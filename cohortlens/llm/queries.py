@@ -20,14 +20,9 @@ from cohortlens.llm.quality import score_quality, train_quality
 from cohortlens.llm.repeated_passages import drop_repeated_passages
 from cohortlens.llm.text import WORD_PATTERN
 from cohortlens.llm.token_files import read_tokens, write_tokens
-from cohortlens.llm.url_filter import judge_urls, starting_examples, train_urls
 from cohortlens.llm.whitening import fit_whitening, identity_error, usable_vectors, whiten
 from cohortlens.session import shared_dir, stored
 
-URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"),
-             ("block", "com/de/")]
-
-
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
@@ -113,11 +108,6 @@ def page_boilerplate(spark: SparkSession, root: str) -> DataFrame:
     return drop_boilerplate(table(spark, root, "pages"))
 
 
-def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Which pages to keep by their address, by a few rules and a model trained on a small labelled table."""
-    return judge_urls(table(spark, root, "pages"), train_urls(starting_examples(spark)), URL_RULES)
-
-
 def ranked_search(spark: SparkSession, root: str) -> DataFrame:
     """The ten documents that match each benchmark item best by its terms."""
     return ranked_documents(table(spark, root, "documents"), table(spark, root, "benchmark"), k=10)

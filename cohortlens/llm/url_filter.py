@@ -7,40 +7,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm import logistic
 from cohortlens.llm.pages import host_of, path_of
 from cohortlens.llm.text import hash_words, slices
 
-# A starting set of addresses to train on: what sites of each kind are commonly called.
-UNWANTED = ("casino-royal.test/slots", "online-casino.test/", "poker-win.test/play", "big-win.test/jackpot",
-            "sports-bets.test/odds", "free-bets.test/", "betting-tips.test/live", "cheap-pills.test/order",
-            "pills-shop.test/viagra", "discount-meds.test/cheap", "adult-video.test/", "adult-cams.test/free",
-            "xxx-tube.test/watch", "porn-x.test/", "sex-chat.test/live", "ads-server.test/click", "ads.track.test/pixel",
-            "click-track.test/ads", "adserver.test/banner", "spam-links.test/", "link-farm.test/seo",
-            "seo-spam.test/backlinks", "payday-loans.test/apply", "quick-loan.test/cash", "free-money.test/win",
-            "crack-keygen.test/download", "warez-torrent.test/free", "replica-watches.test/cheap",
-            "get-rich.test/crypto", "malware-download.test/exe")
-WANTED = ("news.test/world/2024", "daily-news.test/article/17", "university.test/courses", "library.test/catalogue",
-          "encyclopedia.test/wiki/History", "museum.test/visit", "weather.test/forecast", "blog.garden.test/roses",
-          "recipes.test/bread", "science.test/papers/12", "docs.software.test/guide", "forum.cycling.test/thread/99",
-          "city-council.test/meetings", "hospital.test/contact", "school.test/calendar", "books.test/reviews/8.html",
-          "travel.test/italy?page=2", "music.test/concerts", "football-club.test/team", "bank.test/help",
-          "shop.tools.test/hammers", "radio.test/programme", "www.theatre.test/tickets", "m.journal.test/issue/3/",
-          "trains.test/timetable", "history.test/en/1848", "garden.test/fr/plantes", "physics.test/de/quanten",
-          "cooking.test/es/arroz", "maps.test/en/town#top")
-# Paths that say nothing, put under every host of the set so that the model does not read anything into them.
-PATHS = ("", "/", "/en/12", "/de/345/", "/fr/67.html", "/es/8", "/index", "/2024/05/page-2.html")
-
-
-def starting_examples(spark: SparkSession) -> DataFrame:
-    """``(url, label)`` of the starting set; label 1 is unwanted."""
-    rows = [(f"https://{url}", label) for label, urls in ((1, UNWANTED), (0, WANTED)) for own in urls
-            for url in (own, *(own.partition("/")[0] + path for path in PATHS))]
-    return spark.createDataFrame(rows, "url string, label int")
-
 
 def address_features(addresses: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashed runs of 3 to 5 characters of each ``host path``, digits taken as one digit."""
@@ -89,7 +62,7 @@ def judge_urls(pages: DataFrame, weights: np.ndarray, rules: list[tuple[str, str
     ``verdict`` is ``allow`` or ``block``: that of the longest fitting rule, else ``block`` if the
     model's chance of an unwanted page, ``score``, is at least ``least``; that is above one half, so
     that an address without a clear sign stays.  Pages without an address
-    have empty host and path, fit no rule and are allowed.
+    have empty host and path and fit no rule; the model finds no sign in them, so they stay.
     """
     model = pages.sparkSession.sparkContext.broadcast(weights)
     kind = pages.schema[id_col].dataType.simpleString()
@@ -103,6 +76,6 @@ def judge_urls(pages: DataFrame, weights: np.ndarray, rules: list[tuple[str, str
                         address(url_col).alias("address"))
     scored = rows.mapInArrow(run, f"id {kind}, host string, path string, score double")
     rule, verdict = fitting_rule(F.col("host"), F.col("path"), rules)
-    judged = F.when((F.col("score") >= least) & (F.col("host") != ""), F.lit("block")).otherwise(F.lit("allow"))
+    judged = F.when(F.col("score") >= least, F.lit("block")).otherwise(F.lit("allow"))
     return scored.select(F.col("id").alias(id_col), "host", "path", rule.alias("rule"),
                          F.coalesce(verdict, judged).alias("verdict"), "score")

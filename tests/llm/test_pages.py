@@ -1,12 +1,20 @@
 """Addresses, rules, the address model and shared lines on small made-up pages."""
 
 from cohortlens.llm.boilerplate import drop_boilerplate
-from cohortlens.llm.url_filter import judge_urls, starting_examples, train_urls
+from cohortlens.llm.url_filter import judge_urls, train_urls
 
 RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"),
          ("block", "com/de/")]
 
 
+def examples(spark):
+    """A few labelled sites, made up for the test, each with several paths."""
+    unwanted = "casino-royal jackpot-casino poker-win online-poker sports-bets free-bets".split()
+    wanted = "city-news daily-news library university-library weather museum".split()
+    return spark.createDataFrame([(f"https://{site}.test{path}", label) for label, sites in ((1, unwanted), (0, wanted))
+                                  for site in sites for path in ("", "/", "/en/12", "/about")], "url string, label int")
+
+
 def test_rules_and_model(spark):
     cases = {                                                       # addresses made up for the test
         "https://A.Example.ORG/en/17?x=/es/": ("a.example.org", "/en/17", "example.org/en/1", "block"),
@@ -23,10 +31,10 @@ def test_rules_and_model(spark):
         "line\nbreak://h\n/p\n?": ("h\n", "/p\n", None, "allow"),
     }
     pages = spark.createDataFrame([(i, url, "r") for i, url in enumerate(cases)], "page_id long, url string, rule string")
-    got = judge_urls(pages, train_urls(starting_examples(spark)), RULES).orderBy("page_id").collect()
+    got = judge_urls(pages, train_urls(examples(spark)), RULES).orderBy("page_id").collect()
     assert {url: (r["host"], r["path"], r["rule"], r["verdict"]) for url, r in zip(cases, got)} == cases
     assert all(0 <= r["score"] <= 1 for r in got)
-    assert judge_urls(pages.where("false"), train_urls(starting_examples(spark).where("false")), RULES).count() == 0
+    assert judge_urls(pages.where("false"), train_urls(examples(spark).where("false")), RULES).count() == 0
 
 
 def test_lines_most_pages_share_go(spark):
