@@ -82,12 +82,12 @@ def classify(lines: DataFrame) -> DataFrame:
     return j.withColumn("status", status).withColumn("reason", F.when(status == "rejected", reason))
 
 
-def typed_rows(classified: DataFrame, target: str) -> DataFrame:
-    """Loaded lines of one target as rows of its declared columns, plus ``file_name``."""
+def typed_rows(classified: DataFrame, target: str, also: tuple[str, ...] = ("file_name",)) -> DataFrame:
+    """Loaded lines of one target as rows of its declared columns, plus the columns ``also`` of the lines."""
     schema = TARGET_SCHEMAS[target]
     rows = classified.where((F.col("status") == "loaded") & (F.col("target") == target))
     return rows.select(*[_field(i).cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)],
-                       "file_name")
+                       *also)
 
 
 def file_summary(classified: DataFrame) -> DataFrame:
