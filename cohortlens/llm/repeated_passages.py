@@ -25,6 +25,8 @@ from cohortlens.llm.text import hash_words, one_array, owners, run_hashes, split
 # Difference covers by period: every remainder is a difference of two members.
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16), 31: (0, 1, 3, 8, 12, 18)}
 
+TASK_BYTES = 64 << 20                   # text per task, so that tasks grow in number and not in size
+
 
 def drop_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text",
                            part_bytes: int = 8 << 20) -> DataFrame:
@@ -42,6 +44,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc
     period = max(p for p in COVERS if p <= max(1, 2 * length // 3))
     anchor = length - period + 1
     buckets = max(partitions, size // (32 << 20))
+    tasks = max(partitions, size // TASK_BYTES)
     kind = docs.schema[id_col].dataType.simpleString()
 
     texts = docs.select(F.pmod(F.xxhash64(id_col, text_col), F.lit(parts)).alias("part"),
@@ -74,9 +77,9 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc
         return pa.table({"id": table.column("id"), "text": pc.binary_join(lists, " "),
                          "n_words": np.diff(starts), "n_removed": removed})
 
-    grouped = texts.groupBy("part")
-    anchors = _sent_twice(grouped.applyInArrow(send_anchors, MESSAGE))
-    runs = _sent_twice(grouped.cogroup(anchors.groupBy("part")).applyInArrow(send_runs, MESSAGE))
+    grouped = texts.repartition(tasks, "part").groupBy("part")
+    anchors = _sent_twice(grouped.applyInArrow(send_anchors, MESSAGE), tasks)
+    runs = _sent_twice(grouped.cogroup(anchors.groupBy("part")).applyInArrow(send_runs, MESSAGE), tasks)
     out = grouped.cogroup(runs.groupBy("part")).applyInArrow(
         cut, f"id {kind}, text string, n_words long, n_removed long")
     return out.withColumnRenamed("id", id_col).withColumnRenamed("text", text_col)
@@ -126,7 +129,7 @@ def _messages(part: int, hashes: np.ndarray, buckets: int) -> pa.Table:
         "again": pa.array([np.packbits(again[lo:hi]).tobytes() for _, lo, hi in filled], pa.binary())})
 
 
-def _sent_twice(messages: DataFrame) -> DataFrame:
+def _sent_twice(messages: DataFrame, tasks: int) -> DataFrame:
     """``(part, hashes)``: of each part's hashes those that it has twice or another part has too."""
 
     def run(table: pa.Table) -> pa.Table:
@@ -142,7 +145,7 @@ def _sent_twice(messages: DataFrame) -> DataFrame:
         found = [h[a].tobytes() for h, a in zip(sent, np.split(again, ends))]
         return pa.table({"part": table.column("part"), "hashes": pa.array(found, pa.binary())})
 
-    return messages.groupBy("bucket").applyInArrow(run, "part long, hashes binary")
+    return messages.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(run, "part long, hashes binary")
 
 
 def _isin(hashes: np.ndarray, repeated: pa.Table) -> np.ndarray:
