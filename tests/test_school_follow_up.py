@@ -7,7 +7,7 @@ from fractions import Fraction
 
 import pytest
 
-from cohortlens.plans.absence_groups import students_absent_together
+from cohortlens.plans.absence_groups import similar_day_lists, students_absent_together
 from cohortlens.plans.attendance_levels import attendance_level_changes, steady_runs
 from cohortlens.plans.make_up_tests import missing_test_results
 from cohortlens.plans.upload_merge import merge_uploaded, uploads_merge
@@ -92,6 +92,17 @@ def test_absence_pairs_match_brute_force(spark, min_common):
     assert got == sorted([(a, b, *found, group[a]) for (a, b), found in want.items()], key=str) and got
 
 
+def test_long_absences_are_compared_part_by_part(spark):
+    rng = random.Random(5)
+    days = {i: sorted(rng.sample(range(600), rng.randint(150, 400))) for i in range(60)}            # most of two years
+    lists = spark.createDataFrame([*days.items()], "list long, days array<int>")
+    want = {(a, b): (len({*x} & {*y}), len({*x} | {*y})) for (a, x), (b, y) in itertools.combinations(days.items(), 2)}
+    want = sorted((*pair, *n) for pair, n in want.items() if 2 * n[0] >= n[1])
+    for part_rows in (None, 7):
+        got = similar_day_lists(lists, 3, part_rows).collect()
+        assert sorted((min(r[:2]), max(r[:2]), *r[2:]) for r in got) == want and want
+
+
 def test_no_absences(spark):
     assert students_absent_together.on_tables(tables(spark)).collect() == []
     assert attendance_level_changes.on_tables(tables(spark)).collect() == []
