@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 
 
 def write_datasets(frames: dict[str, DataFrame], out_dir: str, fmt: str = "parquet",
-                   options: dict[str, str] | None = None, concurrency: int = 4) -> dict[str, str]:
-    """Write each frame to ``<out_dir>/run-<time>/<name>`` and return the paths.
+                   options: dict[str, str] | None = None, concurrency: int = 4,
+                   partition_by: Sequence[str] = ()) -> dict[str, str]:
+    """Write each frame to ``<out_dir>/run-<time>/<name>``, partitioned by ``partition_by``, and return the paths.
 
     The run's folder gets its name once every dataset is complete.  Earlier runs stay as
     they are, so results read from them keep working and a failed run changes nothing;
@@ -25,7 +27,7 @@ def write_datasets(frames: dict[str, DataFrame], out_dir: str, fmt: str = "parqu
     unfinished, finished = f"{base}/_writing-{run}", f"{base}/run-{run}"
 
     def write(name: str) -> None:
-        frames[name].write.format(fmt).options(**(options or {})).save(f"{unfinished}/{name}")
+        frames[name].write.format(fmt).options(**(options or {})).partitionBy(*partition_by).save(f"{unfinished}/{name}")
 
     with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
         for future in [pool.submit(write, name) for name in frames]:

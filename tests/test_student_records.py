@@ -33,6 +33,16 @@ def test_every_record_is_trusted_or_set_aside(spark):
     assert aside.count() == 8
 
 
+def test_records_are_written_once(spark, tmp_path):
+    t = tables(spark, students=[{"student_id": 1}], attendance=[record(1, 1, "tardy"), record(2, 1, seen=1), record(3, 2), record(4, None)])
+    trusted = school_days.trusted_attendance.on_tables(t, out_dir=str(tmp_path))
+    assert [(r.attendance_id, r.status, r.n_entries) for r in trusted.collect()] == [(2, "Present", 2)]
+    run, = tmp_path.iterdir()
+    written = spark.read.parquet(*map(str, run.iterdir()))
+    assert sorted((r.attendance_id, r.outcome, r.reason) for r in written.collect()) == [
+        (1, "set_aside", "double entry"), (2, "trusted", None), (3, "set_aside", "unknown student"), (4, "set_aside", "no student")]
+
+
 def test_missing_days_lie_between_recorded_ones(spark):
     full = [record(10 * s + d, s, None, day=d) for s in (1, 2) for d in range(5)]
     t = tables(spark, students=[{"student_id": s, "school_id": 7} for s in range(1, 6)] + [{"student_id": 99999999}],
