@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlens.functions.labels import is_valid_score
+from cohortlens.operators.versions import current_versions
 from cohortlens.schemas import ASSESSMENTS, ATTENDANCE
 from cohortlens.session import job_dir, shared_dir
 from cohortlens.sinks.datasets import write_datasets
-from cohortlens.sinks.merge import merge_latest, path_exists, read_merged
+from cohortlens.sinks.merge import merge_latest, overwrite_partitions, path_exists, read_merged
 from cohortlens.sources.tables import table_path
-from cohortlens.streaming.feeds import run_batches, stream_source
+from cohortlens.streaming.feeds import BATCH, run_batches, stream_source
+
+RECORDS = StructType([f for f in ATTENDANCE if f.name != "comment"])
 
 
 def follow(spark: SparkSession, source: str, schema: StructType, out_dir: str, key: str,
@@ -30,6 +33,21 @@ def follow(spark: SparkSession, source: str, schema: StructType, out_dir: str, k
     return read_merged(spark, target, schema) if path_exists(spark, target) else spark.createDataFrame([], schema)
 
 
+def collect_versions(spark: SparkSession, source: str, schema: StructType, out_dir: str, name: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream ``source`` into a table of everything that arrived and return it, repeats included.
+
+    A batch is written as it comes, without a shuffle, and replaces only what it wrote itself before a stop.
+    """
+    target = f"{out_dir}/arrived"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        overwrite_partitions(batch.withColumn(BATCH, F.lit(batch_id)), target, [BATCH])
+
+    run_batches(stream_source(spark, source, schema, max_files_per_trigger), handle, f"{out_dir}/_arrivals", f"arrived_{name}")
+    return read_merged(spark, target, schema) if path_exists(spark, target) else spark.createDataFrame([], schema)
+
+
 def conflicts_on_test_days(results: DataFrame, attendance: DataFrame) -> DataFrame:
     """Valid results whose student's attendance record of the test day says absent; both tables hold newest versions.
 
@@ -53,10 +71,11 @@ def watch_test_days(spark: SparkSession, results: str, attendance: str, out_dir:
     the rows came in, and a stop between or within the feeds loses and repeats nothing.
     """
     shared_dir(spark)
-    newest = [follow(spark, source, schema, f"{out_dir}/{name}", key, max_files_per_trigger, buckets)
-              for name, source, schema, key in (("results", results, ASSESSMENTS, "assessment_id"),
-                                                ("attendance", attendance, ATTENDANCE, "attendance_id"))]
-    paths = write_datasets({"open_conflicts": conflicts_on_test_days(*newest)}, f"{out_dir}/reports")
+    newest = follow(spark, results, ASSESSMENTS, f"{out_dir}/results", "assessment_id", max_files_per_trigger, buckets)
+    # By far the larger feed: its newest versions are picked once, when they are needed, and not merged with every batch.
+    arrived = collect_versions(spark, attendance, RECORDS, f"{out_dir}/attendance", "attendance", max_files_per_trigger)
+    conflicts = conflicts_on_test_days(newest, current_versions(arrived, "attendance_id"))
+    paths = write_datasets({"open_conflicts": conflicts}, f"{out_dir}/reports")
     return spark.read.parquet(paths["open_conflicts"])
 
 

@@ -111,6 +111,19 @@ def test_settled_conflicts_leave_the_list(spark, tmp_path):
         assert rows(got) == [(2, 2, "Math", 50, MONDAY, 2), (4, 4, "Math", 99, MONDAY, 5)]
 
 
+def test_records_are_stored_as_they_arrive(spark, tmp_path):
+    from cohortlens.schemas import ATTENDANCE
+    from cohortlens.streaming.conflicts import collect_versions
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    first, second = [record(1, 1), record(1, 1, "Present", seen=1)], [record(1, 1), record(2, 2)]
+    for part in (first, second):
+        frame(spark, "attendance", part).write.mode("append").parquet(source)
+        got = collect_versions(spark, source, ATTENDANCE, out, "attendance")
+    assert rows(got) == rows(frame(spark, "attendance", first + second))
+    batches = sorted(p.name for p in (tmp_path / "out" / "arrived").glob("_batch=*"))
+    assert batches == ["_batch=0", "_batch=1"]                 # the second left the first as it was
+
+
 def test_distinct_absentees_of_any_period(spark, data_dir, tmp_path):
     from cohortlens.plans.attendance import current_attendance
     from cohortlens.sources.tables import SchoolTables
