@@ -45,3 +45,11 @@ def score_sums(assessments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def mean_from_sums(sum_col: str = "sum_score", n_col: str = "n_scores"):
     """Mean rebuilt from summed partial sums and counts (null when no values)."""
     return F.try_divide(F.sum(sum_col).cast("double"), F.sum(n_col).cast("double"))
+
+
+def in_even_tasks(df: DataFrame, *keys: str, task_rows: int = 1_000_000) -> DataFrame:
+    """``df`` dealt out by ``keys``, about ``task_rows`` rows to a task, for grouping by keys that are nearly all different.
+
+    The number of tasks follows the number of rows, so the memory of one does not grow with the table.
+    """
+    return df.repartition(max(1, -(-df.count() // task_rows)), *keys)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.dates import days_between, utc_date
 from cohortlens.functions.labels import canonical_status
 from cohortlens.operators.joins import not_in
+from cohortlens.operators.preagg import in_even_tasks
 from cohortlens.schemas import CORE_TABLES, SCHEMAS
 from cohortlens.sinks.datasets import write_datasets
 from cohortlens.session import job_dir
@@ -64,8 +65,11 @@ SELECT * FROM attendance WHERE student_id NOT IN (SELECT student_id FROM student
 
 @query
 def duplicate_attendance(t: SchoolTables) -> DataFrame:
-    """(student_id, date) pairs stored more than once, whatever the status."""
-    a = t.attendance.select("student_id", "date")
+    """(student_id, date) pairs stored more than once, whatever the status.
+
+    Nearly every pair is different, so counting before the shuffle would only fill memory.
+    """
+    a = in_even_tasks(t.attendance.select("student_id", "date"), "student_id", "date")
     counted = a.groupBy("student_id", "date").agg(F.count(F.lit(1)).alias("count"))
     return counted.where(F.col("count") > 1)
 

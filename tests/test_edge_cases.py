@@ -236,3 +236,12 @@ def test_kpis_propagate_null_scores(spark):
     prop = {r.Metric: r.Value for r in metrics.overview_kpis.on_tables(t, nulls="propagate").collect()}
     assert (skip["Average Score"], skip["% EL"]) == ("70", "100%")
     assert (prop["Average Score"], prop["% EL"]) == (None, None)
+
+
+def test_tasks_follow_the_number_of_rows(spark):
+    from cohortlens.operators.preagg import in_even_tasks
+    pairs = spark.range(1000).selectExpr("id % 500 as student_id", "id % 2 as date")
+    for rows, tasks in ((1000, 1), (100, 10), (10, 100)):
+        dealt = in_even_tasks(pairs, "student_id", "date", task_rows=rows)
+        assert dealt.rdd.getNumPartitions() == tasks
+        assert dealt.groupBy("student_id", "date").count().where("count = 2").count() == 500
