@@ -245,3 +245,12 @@ def test_tasks_follow_the_number_of_rows(spark):
         dealt = in_even_tasks(pairs, "student_id", "date", task_rows=rows)
         assert dealt.rdd.getNumPartitions() == tasks
         assert dealt.groupBy("student_id", "date").count().where("count = 2").count() == 500
+
+
+def test_repeated_pairs_are_counted_after_one_shuffle(spark):
+    t = tables(spark, attendance=[{"student_id": s, "date": T0.date()} for s in (1, 1, 2, None, None)])
+    found = quality.duplicate_attendance.on_tables(t)
+    assert sorted((r.student_id or 0, r["count"]) for r in found.collect()) == [(0, 2), (1, 2)]
+    plan = t.spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "simple")
+    plan = plan.split("Initial Plan")[-1]
+    assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
